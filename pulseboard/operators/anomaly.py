@@ -49,10 +49,10 @@ def rolling_quartiles(series: DataFrame, n: int = 5) -> DataFrame:
     def at(p: float):
         pos = p * (n - 1)
         lo, frac = int(pos), pos - int(pos)
-        v_lo = F.element_at(prev, lo + 1)
+        v_lo = F.try_element_at(prev, F.lit(lo + 1))
         if frac == 0:
             return F.when(full, v_lo)
-        v_hi = F.element_at(prev, lo + 2)
+        v_hi = F.try_element_at(prev, F.lit(lo + 2))
         return F.when(full, v_lo + (v_hi - v_lo) * frac)
 
     return series.withColumn("q25", at(0.25)).withColumn("q75", at(0.75))

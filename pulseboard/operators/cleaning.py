@@ -15,8 +15,10 @@ from pulseboard.functions.columns import action_of, event_date
 
 VALID_ACTIONS = ("view", "like")
 NULL_TOKEN = "\\N"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-INT_PATTERN = r"^-?[0-9]+$"
+# Java regular expressions; \z is the very end of the text (a "$" would also
+# match before a trailing carriage return).
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +88,7 @@ def parse_feed_dumps(dumps: DataFrame) -> DataFrame:
     line = _strip_cr(F.col("line"))
     df = dumps.select("dump_id", "line_no", "line", line.alias("_l"))
     df = df.withColumn("_f", F.split(F.col("_l"), "\t", -1))
-    f = [F.col("_f")[i] for i in range(len(schemas.FEED_DUMP_COLUMNS))]
+    f = [F.get(F.col("_f"), i) for i in range(len(schemas.FEED_DUMP_COLUMNS))]
     user_id = F.when(f[0].rlike(INT_PATTERN), f[0].try_cast("long"))
     time_ok = f[3].rlike(TIME_PATTERN)
     parts = [F.substring(f[3], start, length).cast("int") for start, length in
