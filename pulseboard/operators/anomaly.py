@@ -101,6 +101,12 @@ def latest(series: DataFrame) -> DataFrame:
     return series.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def latest_rows(series: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` rows of each metric's series."""
+    w = Window.partitionBy("metric").orderBy(F.desc("ts"))
+    return series.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
 def with_alert_message(verdicts: DataFrame) -> DataFrame:
     """Add the alert text on alerting rows, NULL elsewhere."""
     return verdicts.withColumn(
