@@ -129,11 +129,13 @@ def hash_buckets(feed: DataFrame, n: int = 50) -> DataFrame:
     return feed.select("user_id").distinct().withColumn("bucket", hash_bucket("user_id", n))
 
 
-def bucket_metrics(users: DataFrame, n: int = 50, level: float = 0.9) -> DataFrame:
+def bucket_metrics(users: DataFrame, n: int = 50, level: float = 0.9,
+                   experiments_bound: int | None = None) -> DataFrame:
     """Per experiment, group and hash bucket: users, pooled CTR and the exact ``level`` quantile.
 
     The quantile is the sorted user CTR at 0-based index min(floor(level m), m - 1),
     without interpolation, over the bucket's m non-NULL CTRs.
+    ``experiments_bound`` bounds the number of experiments in ``users``.
     """
     keys = ["experiment_id", "exp_group", "side", "bucket"]
     tagged = users.withColumn("bucket", hash_bucket("user_id", n))
@@ -142,5 +144,6 @@ def bucket_metrics(users: DataFrame, n: int = 50, level: float = 0.9) -> DataFra
                        F.count("ctr").alias("m")))
     wanted = per_bucket.where(F.col("m") > 0).select(
         *keys, F.least(F.floor(F.lit(level) * F.col("m")), F.col("m") - 1).cast("long").alias("idx"))
-    quant = order_statistics(tagged, keys, "ctr", wanted).select(*keys, F.col("value_at").alias("ctr_quantile"))
+    bound = None if experiments_bound is None else experiments_bound * 2 * n
+    quant = order_statistics(tagged, keys, "ctr", wanted, keys_bound=bound).select(*keys, F.col("value_at").alias("ctr_quantile"))
     return per_bucket.join(quant, keys, "left").drop("m")

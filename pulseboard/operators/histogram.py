@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators.ranking import interpolated_quantiles
 
 
-def ctr_histogram(users: DataFrame, experiments: DataFrame) -> DataFrame:
+def ctr_histogram(users: DataFrame, experiments: DataFrame, experiments_bound: int | None = None) -> DataFrame:
     """Bin counts of non-NULL user CTR per experiment, group and bin.
 
     Bins are shared by both groups: from the pooled n values with range R the
@@ -19,7 +19,7 @@ def ctr_histogram(users: DataFrame, experiments: DataFrame) -> DataFrame:
     """
     keys = ["experiment_id"]
     values = users.where(F.col("ctr").isNotNull())
-    quart = interpolated_quantiles(values, keys, "ctr", [0.25, 0.75])
+    quart = interpolated_quantiles(values, keys, "ctr", [0.25, 0.75], keys_bound=experiments_bound)
     pooled = values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("ctr").alias("lo"),
                                         F.max("ctr").alias("hi"))
     r = F.col("hi") - F.col("lo")

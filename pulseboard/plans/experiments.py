@@ -25,6 +25,12 @@ def experiment_users(spark: SparkSession, source_dir: str) -> tuple[DataFrame, D
     return ex.user_ctr(feed, experiments), experiments
 
 
+def calendar_size(experiments: DataFrame) -> int:
+    """Number of experiments: the calendar is small, and this bound lets per-experiment
+    tables be broadcast."""
+    return experiments.count()
+
+
 def per_experiment(experiments: DataFrame, results: DataFrame, columns: list[str],
                    counts: tuple[str, ...] = ("n_a", "n_b")) -> DataFrame:
     """One row per experiment in the calendar; experiments without data get zero counts."""
@@ -61,7 +67,7 @@ def run_group_ctr_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_ctr_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     users, experiments = experiment_users(spark, source_dir)
-    return histogram.ctr_histogram(users, experiments)
+    return histogram.ctr_histogram(users, experiments, calendar_size(experiments))
 
 
 def run_smoothed_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,9 +77,9 @@ def run_smoothed_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_bucket_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    users, _ = experiment_users(spark, source_dir)
-    return ex.bucket_metrics(users).select("experiment_id", "exp_group", "bucket", "users",
-                                           "bucket_ctr", "ctr_quantile")
+    users, experiments = experiment_users(spark, source_dir)
+    per_bucket = ex.bucket_metrics(users, experiments_bound=calendar_size(experiments))
+    return per_bucket.select("experiment_id", "exp_group", "bucket", "users", "bucket_ctr", "ctr_quantile")
 
 
 def welch_user_ctr(users: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -82,7 +88,8 @@ def welch_user_ctr(users: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def mann_whitney_user_ctr(users: DataFrame, experiments: DataFrame) -> DataFrame:
-    return per_experiment(experiments, significance.mann_whitney(users, EXPERIMENT_KEY, "ctr"),
+    test = significance.mann_whitney(users, EXPERIMENT_KEY, "ctr", keys_bound=calendar_size(experiments))
+    return per_experiment(experiments, test,
                           significance.MANN_WHITNEY_COLUMNS)
 
 
@@ -93,31 +100,44 @@ def smoothed_welch(users: DataFrame, experiments: DataFrame, alpha: float = 5.0)
 
 
 def resampled_welch(users: DataFrame, experiments: DataFrame, n_draws: int = 10_000) -> DataFrame:
-    draws = resampling.resample_users(users, n_draws)
+    draws = resampling.resample_users(users, n_draws, experiments_bound=calendar_size(experiments))
     return per_experiment(experiments, significance.welch_test(draws, EXPERIMENT_KEY, "ctr"),
                           significance.WELCH_COLUMNS)
 
 
-def bucket_welch(users: DataFrame, experiments: DataFrame, n_buckets: int = 50) -> DataFrame:
-    per_bucket = ex.bucket_metrics(users, n_buckets)
+def _per_bucket(users: DataFrame, experiments: DataFrame, n_buckets: int,
+                per_bucket: DataFrame | None) -> DataFrame:
+    if per_bucket is not None:
+        return per_bucket
+    return ex.bucket_metrics(users, n_buckets, experiments_bound=calendar_size(experiments))
+
+
+def bucket_welch(users: DataFrame, experiments: DataFrame, n_buckets: int = 50,
+                 per_bucket: DataFrame | None = None) -> DataFrame:
+    per_bucket = _per_bucket(users, experiments, n_buckets, per_bucket)
     return per_experiment(experiments, significance.welch_test(per_bucket, EXPERIMENT_KEY, "bucket_ctr"),
                           significance.WELCH_COLUMNS)
 
 
-def bucket_mann_whitney(users: DataFrame, experiments: DataFrame, n_buckets: int = 50) -> DataFrame:
-    per_bucket = ex.bucket_metrics(users, n_buckets)
-    return per_experiment(experiments, significance.mann_whitney(per_bucket, EXPERIMENT_KEY, "bucket_ctr"),
+def bucket_mann_whitney(users: DataFrame, experiments: DataFrame, n_buckets: int = 50,
+                        per_bucket: DataFrame | None = None) -> DataFrame:
+    per_bucket = _per_bucket(users, experiments, n_buckets, per_bucket)
+    return per_experiment(experiments, significance.mann_whitney(per_bucket, EXPERIMENT_KEY, "bucket_ctr",
+                                                                      values_bound=2 * n_buckets),
                           significance.MANN_WHITNEY_COLUMNS)
 
 
-def quantile_mann_whitney(users: DataFrame, experiments: DataFrame, n_buckets: int = 50) -> DataFrame:
-    per_bucket = ex.bucket_metrics(users, n_buckets)
-    return per_experiment(experiments, significance.mann_whitney(per_bucket, EXPERIMENT_KEY, "ctr_quantile"),
+def quantile_mann_whitney(users: DataFrame, experiments: DataFrame, n_buckets: int = 50,
+                          per_bucket: DataFrame | None = None) -> DataFrame:
+    per_bucket = _per_bucket(users, experiments, n_buckets, per_bucket)
+    return per_experiment(experiments, significance.mann_whitney(per_bucket, EXPERIMENT_KEY, "ctr_quantile",
+                                                                      values_bound=2 * n_buckets),
                           significance.MANN_WHITNEY_COLUMNS)
 
 
-def quantile_welch(users: DataFrame, experiments: DataFrame, n_buckets: int = 50) -> DataFrame:
-    per_bucket = ex.bucket_metrics(users, n_buckets)
+def quantile_welch(users: DataFrame, experiments: DataFrame, n_buckets: int = 50,
+                   per_bucket: DataFrame | None = None) -> DataFrame:
+    per_bucket = _per_bucket(users, experiments, n_buckets, per_bucket)
     return per_experiment(experiments, significance.welch_test(per_bucket, EXPERIMENT_KEY, "ctr_quantile"),
                           significance.WELCH_COLUMNS)
 
