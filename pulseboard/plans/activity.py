@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import activity, buckets, messages, retention
+from pulseboard.operators import activity, audience, buckets, messages, retention
 from pulseboard.sources.tables import read_feed_actions, read_message_actions
 
 
@@ -62,3 +62,23 @@ def run_messages_received_daily(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_message_user_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return messages.message_user_daily(read_message_actions(spark, source_dir))
+
+
+def run_audience_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.audience_flow(read_feed_actions(spark, source_dir))
+
+
+def run_top_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.top_posts(read_feed_actions(spark, source_dir))
+
+
+def run_messenger_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.messenger_kpis(read_message_actions(spark, source_dir))
+
+
+def run_stickiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.stickiness(read_feed_actions(spark, source_dir))
+
+
+def run_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.audience_overlap(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))
