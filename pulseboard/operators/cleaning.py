@@ -51,14 +51,6 @@ def split_message_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def repeat_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows, distinct rows and surplus copies of a log, as one row."""
-    total = df.agg(F.count("*").alias("rows"))
-    distinct = df.select(*columns).dropDuplicates().agg(F.count("*").alias("distinct_rows"))
-    return (total.join(distinct, how="inner")
-            .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows")))
-
-
 def _strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)

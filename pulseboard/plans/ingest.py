@@ -40,7 +40,8 @@ def ingest_dump_lines(spark: SparkSession, dumps: DataFrame, target: str, quaran
 
     Returns the counts of parsed, skipped and bad lines of this input.
     """
-    classified = cleaning.parse_feed_dumps(dumps)
+    # Parsed once, then written to two tables and counted.
+    classified = cleaning.parse_feed_dumps(dumps).persist()
     ensure_table(spark, target, INGESTED)
     stored_keys = spark.read.schema(INGESTED).parquet(target).select("dump_id", "line_no")
     fresh = (cleaning.parsed_lines(classified)
@@ -53,6 +54,10 @@ def ingest_dump_lines(spark: SparkSession, dumps: DataFrame, target: str, quaran
     counts = cleaning.line_counts(classified)
     if report is not None:
         counts.write.mode("overwrite").parquet(report)
+        counts = spark.read.parquet(report)
+    else:
+        counts = spark.createDataFrame([counts.first()])
+    classified.unpersist()
     return counts
 
 
@@ -68,28 +73,33 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INGESTED).parquet(path).select(*cleaning.PARSED_COLUMNS)
 
 
-def clean_log_job(spark: SparkSession, log: DataFrame, split, name: str, source_dir: str,
-                  key_columns: list[str]) -> DataFrame:
+def clean_log_job(spark: SparkSession, log: DataFrame, split, name: str, source_dir: str) -> DataFrame:
     """Split ``log`` into clean and rejected rows and store both, replacing each day."""
     clean, rejected = split(log)
     target = table_location(spark, source_dir, f"clean_{name}")
+    quarantine = table_location(spark, source_dir, f"{name}_quarantine")
     replace_partitions(clean, target)
-    replace_partitions(rejected, table_location(spark, source_dir, f"{name}_quarantine"))
-    counts = (cleaning.repeat_counts(log, key_columns)
-              .join(rejected.agg(F.count("*").alias("invalid_rows")), how="inner"))
+    replace_partitions(rejected, quarantine)
+    # Counted from the stored tables, so the log is de-duplicated only once.
+    stored_clean, stored_rejected = spark.read.parquet(target), spark.read.parquet(quarantine)
+    counts = spark.range(1).select(
+        log.select(F.count("*")).scalar().alias("rows"),
+        stored_clean.select(F.count("*")).scalar().alias("clean_rows"),
+        stored_rejected.select(F.count("*")).scalar().alias("invalid_rows"),
+    ).withColumn("repeated_rows", F.col("rows") - F.col("clean_rows") - F.col("invalid_rows"))
     counts.write.mode("overwrite").parquet(table_location(spark, source_dir, f"clean_{name}_report"))
-    return spark.read.parquet(target)
+    return stored_clean
 
 
 def run_clean_feed_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = clean_log_job(spark, read_feed_actions(spark, source_dir), cleaning.split_feed_actions,
-                           "feed_actions", source_dir, schemas.FEED_ACTIONS.fieldNames())
+                           "feed_actions", source_dir)
     return stored.select(*schemas.FEED_ACTIONS.fieldNames(), "event_date")
 
 
 def run_clean_message_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = clean_log_job(spark, read_message_actions(spark, source_dir), cleaning.split_message_actions,
-                           "message_actions", source_dir, schemas.MESSAGE_ACTIONS.fieldNames())
+                           "message_actions", source_dir)
     return stored.select(*schemas.MESSAGE_ACTIONS.fieldNames(), "event_date")
 
 

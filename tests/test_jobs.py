@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from pulseboard import schemas
 from pulseboard.plans import activity, alerts, cube, experiments, ingest, report, reports
