@@ -107,7 +107,7 @@ def latest_rows(series: DataFrame, n: int) -> DataFrame:
     return series.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def with_alert_message(verdicts: DataFrame) -> DataFrame:
-    """Add the alert text on alerting rows, NULL elsewhere."""
-    return verdicts.withColumn(
-        "message", F.when(F.col("is_alert") == 1, alert_text(F.col("metric"), F.col("value"), F.col("change"))))
+def with_alert_message(verdicts: DataFrame, every_row: bool = False) -> DataFrame:
+    """Add the alert text on alerting rows (on every row with ``every_row``), NULL elsewhere."""
+    text = alert_text(F.col("metric"), F.col("value"), F.col("change"))
+    return verdicts.withColumn("message", text if every_row else F.when(F.col("is_alert") == 1, text))

@@ -111,17 +111,32 @@ def group_ctr_summary(users: DataFrame) -> DataFrame:
             .withColumn("global_ctr", ratio("likes", "views")))
 
 
-def smoothed_ctr(users: DataFrame, alpha: float = 5.0) -> DataFrame:
-    """CTR shrunk toward the group's pooled CTR G: (likes + alpha G) / (views + alpha).
-
-    Users with few views move most; a user with no views gets G.  G comes
-    from a per-group aggregate (one row per experiment and group) joined back.
+def smoothed_ctr(users: DataFrame, alpha: float | dict[int, float] = 5.0,
+                 prior_group: int | None = None) -> DataFrame:
+    """CTR shrunk toward a pooled CTR G: (likes + alpha G) / (views + alpha).
+
+    Users with few views move most; a user with no views gets G.  By default
+    G is the user's own group's pooled CTR and one ``alpha`` serves all
+    groups; ``alpha`` may also map exp_group to its own weight, and
+    ``prior_group`` makes that group's pooled CTR the prior of every group of
+    the experiment.  G comes from a per-group aggregate (one row per
+    experiment and group) joined back.
     """
     pooled = (users.groupBy("experiment_id", "exp_group")
               .agg(ratio(F.sum("likes"), F.sum("views")).alias("group_ctr")))
-    return (users.join(F.broadcast(pooled), ["experiment_id", "exp_group"])
-            .withColumn("smoothed_ctr",
-                        (F.col("likes") + F.lit(alpha) * F.col("group_ctr")) / (F.col("views") + F.lit(alpha))))
+    if prior_group is None:
+        with_prior = users.join(F.broadcast(pooled), ["experiment_id", "exp_group"])
+    else:
+        prior = pooled.where(F.col("exp_group") == prior_group).select("experiment_id", "group_ctr")
+        with_prior = users.join(F.broadcast(prior), "experiment_id", "left")
+    if isinstance(alpha, dict):
+        weight = F.lit(None).cast("double")
+        for group, value in alpha.items():
+            weight = F.when(F.col("exp_group") == group, F.lit(float(value))).otherwise(weight)
+    else:
+        weight = F.lit(float(alpha))
+    return with_prior.withColumn(
+        "smoothed_ctr", (F.col("likes") + weight * F.col("group_ctr")) / (F.col("views") + weight))
 
 
 def hash_buckets(feed: DataFrame, n: int = 50) -> DataFrame:

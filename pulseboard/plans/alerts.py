@@ -37,24 +37,32 @@ def centered_bands(feed: DataFrame, messages: DataFrame) -> DataFrame:
             .select("metric", "ts", "value", "q25", "q75", "low", "up"))
 
 
-def current_verdicts(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
-    """Each metric's verdict on the last closed bucket, from yesterday 00:00 to ``as_of``."""
+def current_verdicts(feed: DataFrame, messages: DataFrame, as_of, emit: str = "anomalies") -> DataFrame:
+    """Each metric's verdict on the last closed bucket, from yesterday 00:00 to ``as_of``.
+
+    ``message`` is set on alerting metrics, or on every metric with
+    ``emit='all'`` (a status digest).
+    """
     series = metric_series(buckets.closed_buckets(feed, as_of), buckets.closed_buckets(messages, as_of))
     verdicts = anomaly.detect_anomalies(series)
-    return anomaly.with_alert_message(anomaly.latest(verdicts)).select(*VERDICT_COLUMNS, "message")
+    return (anomaly.with_alert_message(anomaly.latest(verdicts), every_row=(emit == "all"))
+            .select(*VERDICT_COLUMNS, "message"))
 
 
 def metric_alerts_job(spark: SparkSession, source_dir: str, as_of=None,
-                      outbox: str | None = None) -> DataFrame:
+                      outbox: str | None = None, emit: str = "anomalies") -> DataFrame:
     """Score the last closed bucket of each metric and queue a message per alert.
 
+    With ``emit='all'`` every metric's message is queued, alerting or not.
     Outbox rows are keyed by kind 'alert', the metric and the run time, so a
     rerun for the same ``as_of`` replaces rather than repeats them.
     """
+    if emit not in ("anomalies", "all"):
+        raise ValueError(f"emit must be 'anomalies' or 'all', not {emit!r}")
     run_at = resolve_as_of(spark, as_of)
     feed, messages = read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir)
-    verdicts = current_verdicts(feed, messages, run_at).persist()
-    alerts = verdicts.where(F.col("is_alert") == 1).select(
+    verdicts = current_verdicts(feed, messages, run_at, emit).persist()
+    alerts = verdicts.where(F.col("message").isNotNull()).select(
         F.lit("alert").alias("kind"), F.col("metric").alias("key"),
         F.lit(run_at).cast("timestamp_ntz").alias("ts"), F.col("message").alias("text"))
     write_outbox(alerts, outbox or table_location(spark, source_dir, OUTBOX_TABLE))

@@ -162,3 +162,13 @@ def test_subsamples_pick_smallest_draws(spark):
     for k in range(5):
         expected = sorted(u for _, u in sorted(draws[k])[:7])
         assert sorted(by_repeat[k]) == expected
+
+
+def test_smoothing_with_group_weights_and_shared_prior(spark):
+    rows = [(1, 1, "a", 1, 1, 2), (1, 1, "a", 2, 1, 8), (1, 2, "b", 3, 3, 4)]
+    users = spark.createDataFrame(
+        rows, "experiment_id long, exp_group int, side string, user_id long, likes long, views long")
+    got = {r.user_id: r.smoothed_ctr
+           for r in ex.smoothed_ctr(users, alpha={1: 100.0, 2: 5.0}, prior_group=1).collect()}
+    assert got[1] == pytest.approx((1 + 100 * 0.2) / (2 + 100))
+    assert got[3] == pytest.approx((3 + 5 * 0.2) / (4 + 5))
