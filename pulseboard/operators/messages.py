@@ -14,12 +14,15 @@ def messages_sent_daily(messages: DataFrame, approx: bool = False) -> DataFrame:
     """Messages sent and distinct recipients per (event_date, sender, gender, age, os).
 
     Rows with no recipient still count as sent.  With ``approx`` the distinct
-    recipients are a HyperLogLog estimate (about 1% error), clamped to the
-    number of rows that name a recipient, so an empty set stays 0.
+    recipients are a HyperLogLog sketch estimate, clamped to the number of
+    rows that name a recipient, so an empty set stays 0.  The sketch keeps
+    exact hash lists while a set is small (the common case per sender and
+    day) and about 1% error beyond; per-group sketches also merge, which
+    lets the count roll up to coarser periods without re-reading rows.
     """
     if approx:
-        users_sent = F.least(F.approx_count_distinct("receiver_id", 0.01),
-                             F.count("receiver_id"))
+        estimate = F.round(F.hll_sketch_estimate(F.hll_sketch_agg("receiver_id", 14)))
+        users_sent = F.least(estimate.cast("long"), F.count("receiver_id"))
     else:
         users_sent = F.count_distinct("receiver_id")
     return (messages.groupBy(event_date("time").alias("event_date"), "user_id", *PROFILE)

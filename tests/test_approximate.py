@@ -9,7 +9,7 @@ from pulseboard.plans import activity
 from tests.conftest import data_dir
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
 def test_active_users_approx_within_five_percent(spark, dataset):
     source = data_dir(dataset)
     exact = activity.run_active_users(spark, source).withColumnRenamed("users", "exact")
@@ -20,7 +20,7 @@ def test_active_users_approx_within_five_percent(spark, dataset):
         assert r.users >= 1 and abs(r.users - r.exact) <= 0.05 * r.exact, r
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
 def test_messages_sent_approx_bounds(spark, dataset):
     source = data_dir(dataset)
     keys = ["event_date", "user_id", "gender", "age", "os"]
