@@ -33,9 +33,13 @@ def run_user_daily_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_cube(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Create the cube table if absent and replace the partitions ``rows`` holds."""
+    """Create the cube table if absent and replace the partitions ``rows`` holds.
+
+    A day of the cube is one row per dimension value, so each day is written
+    by one task as one file instead of a file per task and day.
+    """
     ensure_table(spark, path, schemas.DAILY_CUBE)
-    replace_partitions(rows.select(*schemas.DAILY_CUBE.fieldNames()), path)
+    replace_partitions(rows.select(*schemas.DAILY_CUBE.fieldNames()).repartition("event_date"), path)
 
 
 def read_cube(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
