@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock_literal(ts) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime, its ISO text or a Column.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    if isinstance(ts, Column):
+        return ts.cast("timestamp_ntz")
+    if isinstance(ts, dt.datetime):
+        ts = ts.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(str(ts)).cast("timestamp_ntz")
+
+
 def action_of(col: str | Column = "action") -> Column:
     """The action as the app meant it: clients send ' View', 'LIKE' and so on."""
     return F.lower(F.trim(_col(col)))

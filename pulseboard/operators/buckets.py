@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseboard.functions.columns import bucket_start, count_likes, count_views, hm_label
+from pulseboard.functions.columns import bucket_start, count_likes, count_views, hm_label, wall_clock_literal
 
 FEED_METRICS = ["users_feed", "views", "likes"]
 MESSAGE_METRICS = ["users_msg", "messages"]
@@ -37,7 +37,7 @@ def message_buckets(messages: DataFrame, minutes: int = 15) -> DataFrame:
 
 def closed_buckets(df: DataFrame, as_of, minutes: int = 15, time_col: str = "time") -> DataFrame:
     """Rows from yesterday 00:00 up to, but excluding, the bucket still open at ``as_of``."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = wall_clock_literal(as_of)
     start = F.date_sub(F.to_date(as_of_ts), 1).cast("timestamp_ntz")
     stop = bucket_start(as_of_ts, minutes)
     return df.where((F.col(time_col) >= start) & (F.col(time_col) < stop))

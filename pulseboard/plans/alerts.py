@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import anomaly, buckets
+from pulseboard.functions.columns import wall_clock_literal
 from pulseboard.plans.schedule import resolve_as_of
 from pulseboard.sources.sinks import write_outbox
 from pulseboard.sources.storage import table_location
@@ -64,7 +65,7 @@ def metric_alerts_job(spark: SparkSession, source_dir: str, as_of=None,
     verdicts = current_verdicts(feed, messages, run_at, emit).persist()
     alerts = verdicts.where(F.col("message").isNotNull()).select(
         F.lit("alert").alias("kind"), F.col("metric").alias("key"),
-        F.lit(run_at).cast("timestamp_ntz").alias("ts"), F.col("message").alias("text"))
+        wall_clock_literal(run_at).alias("ts"), F.col("message").alias("text"))
     write_outbox(alerts, outbox or table_location(spark, source_dir, OUTBOX_TABLE))
     return verdicts
 

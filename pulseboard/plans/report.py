@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.text import report_text
 from pulseboard.operators import activity
+from pulseboard.functions.columns import wall_clock_literal
 from pulseboard.plans.schedule import resolve_as_of, yesterday
 from pulseboard.sources.sinks import write_outbox
 from pulseboard.sources.storage import table_location
@@ -34,7 +35,7 @@ def daily_report_job(spark: SparkSession, source_dir: str, as_of=None,
     feed = read_feed_actions(spark, source_dir)
     message = report_message(feed, day).select(
         F.lit("report").alias("kind"), F.date_format("report_date", "yyyy-MM-dd").alias("key"),
-        F.lit(run_at).cast("timestamp_ntz").alias("ts"), F.col("text"))
+        wall_clock_literal(run_at).alias("ts"), F.col("text"))
     write_outbox(message, outbox or table_location(spark, source_dir, OUTBOX_TABLE))
     return activity.kpi_trend(feed, day)
 

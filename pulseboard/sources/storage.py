@@ -45,5 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Checkpoint folder of one streaming query over the logs in ``source_dir``."""
-    return f"{checkpoint_root(spark)}/pulseboard/{dataset_tag(source_dir)}/{name}"
+    """Checkpoint folder of one streaming query over the logs in ``source_dir``.
+
+    The path also names the table folder the query writes to, so a stream
+    pointed at a new output location starts fresh instead of resuming
+    progress that belongs to other tables.
+    """
+    sink = hashlib.sha1(output_root(spark).encode()).hexdigest()[:8]
+    return f"{checkpoint_root(spark)}/pulseboard/{dataset_tag(source_dir)}/{sink}/{name}"

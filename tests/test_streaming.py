@@ -104,3 +104,21 @@ def test_stream_ingest_is_exactly_once(spark, scratch_dir):
     expected = cleaning.parsed_lines(cleaning.parse_feed_dumps(dumps))
     assert stored.count() == expected.count()
     assert stored.select("dump_id", "line_no").distinct().count() == stored.count()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    try:
+        for tz in ("UTC", "Asia/Kathmandu"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got[tz] = [sorted(map(tuple, job(spark, source).collect()))
+                       for job in (activity_buckets, alerts.run_metric_alerts)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got["UTC"] == got["Asia/Kathmandu"]
+
+
+def activity_buckets(spark, source):
+    return buckets.feed_buckets(read_feed_actions(spark, source))
