@@ -23,6 +23,13 @@ def report_message(feed: DataFrame, day) -> DataFrame:
                                                F.col("likes"), F.col("ctr")))
 
 
+def trend_series(trend: DataFrame) -> DataFrame:
+    """The KPI trend as four chart series ``(metric, date, value)``: ctr, likes, views, users."""
+    wide = trend.select("date", *[F.col(c).cast("double").alias(c) for c in ("ctr", "likes", "views", "users")])
+    return wide.unpivot(["date"], ["ctr", "likes", "views", "users"], "metric", "value").select(
+        "metric", "date", "value")
+
+
 def daily_report_job(spark: SparkSession, source_dir: str, as_of=None,
                      outbox: str | None = None) -> DataFrame:
     """Write the report message to the outbox and return the eight-date KPI trend.

@@ -31,3 +31,26 @@ def test_emit_all_queues_every_metric(spark, scratch_dir):
                                         outbox=outbox, emit="all")
     assert verdicts.where("message IS NULL").count() == 0
     assert read_outbox(spark, outbox).count() == 5
+
+
+def test_write_daily_modes(spark, scratch_dir):
+    import datetime as dt
+
+    from pulseboard.sources.sinks import write_daily
+    path = os.path.join(scratch_dir, "daily")
+    day = spark.createDataFrame([(dt.date(2025, 10, 4), 1)], "event_date date, n int")
+    write_daily(day, path)
+    write_daily(day, path)
+    assert spark.read.parquet(path).count() == 1
+    write_daily(day, path, mode="append")
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_trend_series_unpivots_four_metrics(spark):
+    from pulseboard.operators.activity import kpi_trend
+    from pulseboard.plans.report import trend_series
+    from pulseboard.sources.tables import read_feed_actions
+    trend = kpi_trend(read_feed_actions(spark, data_dir("sf0.001")), "2025-10-04")
+    series = trend_series(trend)
+    assert series.count() == 4 * trend.count()
+    assert {r.metric for r in series.select("metric").distinct().collect()} == {"ctr", "likes", "views", "users"}
