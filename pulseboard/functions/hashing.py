@@ -49,11 +49,26 @@ def hash_bucket(col: str | Column = "user_id", n: int = 50) -> Column:
     return unsigned_mod(xxh64_int32(col), n)
 
 
-def uniform32(*parts: str | Column) -> Column:
-    """Unsigned 32-bit integer from md5 of the parts joined by ':'."""
+def uniform32_hex(*parts: str | Column) -> Column:
+    """The first 8 hex digits of md5 of the parts joined by ':'.
+
+    md5 digests are lower-case and fixed-width, so these strings sort exactly
+    as the numbers they spell; comparisons and orderings can skip the
+    conversion to an integer, about a third of the cost of a draw.
+    """
     cols = [p if isinstance(p, Column) else F.lit(p) for p in parts]
     key = F.concat_ws(":", *[c.cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
+    return F.substring(F.md5(key), 1, 8)
+
+
+def uniform32(*parts: str | Column) -> Column:
+    """Unsigned 32-bit integer from md5 of the parts joined by ':'."""
+    return F.conv(uniform32_hex(*parts), 16, 10).cast("long")
+
+
+def hex32(value: Column) -> Column:
+    """An integer below 2^32 as 8 lower-case hex digits, comparable with ``uniform32_hex``."""
+    return F.lpad(F.lower(F.hex(value.cast("long"))), 8, "0")
 
 
 @lru_cache(maxsize=None)
@@ -74,8 +89,16 @@ def poisson1_thresholds(max_k: int = 11) -> tuple[int, ...]:
 
 
 def poisson1_weight(x: Column, max_k: int = 11) -> Column:
-    """Smallest k in 0..max_k with x < floor(F(k) 2^32), else max_k + 1."""
+    """Smallest k in 0..max_k with x < floor(F(k) 2^32), else max_k + 1 (x an integer draw)."""
     weight = F.lit(0)
     for t in poisson1_thresholds(max_k):
         weight = weight + F.when(x >= F.lit(t), 1).otherwise(0)
     return weight
+
+
+def poisson1_weight_hex(x_hex: Column, max_k: int = 11) -> Column:
+    """:func:`poisson1_weight` of a draw given as 8 hex digits."""
+    weight = F.lit(0)
+    for t in poisson1_thresholds(max_k):
+        weight = weight + F.when(x_hex >= F.lit(f"{t:08x}"), 1).otherwise(0)
+    return weight
