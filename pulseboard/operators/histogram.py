@@ -15,7 +15,8 @@ from pulseboard.operators.ranking import interpolated_quantiles
 
 
 def histogram(values: DataFrame, value: str, shared_by: Sequence[str], split_by: str,
-              splits: DataFrame | None = None, keys_bound: int | None = None) -> DataFrame:
+              splits: DataFrame | None = None, keys_bound: int | None = None,
+              count_name: str = "users") -> DataFrame:
     """Bin counts of non-NULL ``value`` per ``shared_by`` key, ``split_by`` series and bin.
 
     Bins are shared by all series of a key: from the pooled n values with
@@ -24,7 +25,8 @@ def histogram(values: DataFrame, value: str, shared_by: Sequence[str], split_by:
     that k = max(1, ceil(R / h)) bins of width R / k cover the range; a value
     goes to bin floor((v - min) k / R) and the maximum to the last bin.  When
     R is 0 there is one bin with lower = upper = min.  Every series listed in
-    ``splits`` (default: those present) gets every bin, empty ones included.
+    ``splits`` (default: those present) gets every bin, empty ones included;
+    the count column is named ``count_name``.
     The quartiles come from the distributed order statistics, so no key's
     values are ever gathered in one place.
     """
@@ -53,10 +55,10 @@ def histogram(values: DataFrame, value: str, shared_by: Sequence[str], split_by:
               .withColumn("bin", F.when(F.col("hi") > F.col("lo"), F.least(
                   F.col("k") - 1, F.floor((F.col("v") - F.col("lo")) * F.col("k") / (F.col("hi") - F.col("lo"))).cast("int")))
                   .otherwise(F.lit(0)))
-              .groupBy(*keys, split_by, "bin").agg(F.count("*").alias("users")))
+              .groupBy(*keys, split_by, "bin").agg(F.count("*").alias("_n")))
     return (edges.join(placed, [*keys, split_by, "bin"], "left")
             .select(*keys, split_by, F.col("bin").cast("int").alias("bin"), "lower", "upper",
-                    F.coalesce("users", F.lit(0)).cast("long").alias("users")))
+                    F.coalesce("_n", F.lit(0)).cast("long").alias(count_name)))
 
 
 def ctr_histogram(users: DataFrame, experiments: DataFrame, experiments_bound: int | None = None) -> DataFrame:

@@ -221,3 +221,19 @@ def run_aa_false_positive_rate(spark: SparkSession, source_dir: str) -> DataFram
     aa = _aa(experiments)
     rate = resampling.false_positive_rate(resampling.aa_subsamples(ex.user_ctr(feed, aa)))
     return per_experiment(aa, rate, ["repeats", "significant", "share"], counts=("repeats", "significant"))
+
+
+def run_bootstrap_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replicate CTRs of the Poisson bootstrap per group, on bins shared within each experiment."""
+    users, experiments = experiment_users(spark, source_dir)
+    reps = resampling.poisson_bootstrap(users)
+    return histogram.histogram(reps, "ctr", EXPERIMENT_KEY, "exp_group",
+                               keys_bound=calendar_size(experiments), count_name="replicates")
+
+
+def run_bucket_ctr_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled CTR of the 50 hash buckets per group, on bins shared within each experiment."""
+    users, experiments = experiment_users(spark, source_dir)
+    per_bucket = _per_bucket(users, experiments, 50, None)
+    return histogram.histogram(per_bucket, "bucket_ctr", EXPERIMENT_KEY, "exp_group",
+                               keys_bound=calendar_size(experiments), count_name="buckets")
