@@ -82,7 +82,6 @@ def start_alert_stream(buckets: DataFrame, metrics: list[str], series_path: str,
 
 def run_stream_metric_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run both log streams to the end of the arrived files and return every verdict so far."""
-    outbox = table_location(spark, source_dir, "stream_outbox")
     verdict_tables = []
     for kind, stream, metrics in (
         ("feed", feed_bucket_stream(read_log_stream(spark, source_dir, "feed_actions", schemas.FEED_ACTIONS)),
@@ -93,6 +92,10 @@ def run_stream_metric_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
         name = f"stream_{kind}_alerts"
         series = table_location(spark, source_dir, f"{name}_series")
         verdicts = table_location(spark, source_dir, f"{name}_verdicts")
+        # Each stream replaces outbox partitions by bucket time, so each has
+        # its own outbox; a shared one would let one stream erase the other's
+        # alerts for the same quarter hour.
+        outbox = table_location(spark, source_dir, f"{name}_outbox")
         query = start_alert_stream(stream, metrics, series, verdicts, outbox,
                                    checkpoint_location(spark, source_dir, name))
         query.awaitTermination()

@@ -81,6 +81,9 @@ def test_stream_alerts_equal_batch_verdicts(spark, scratch_dir):
                       for r in df.select(*alerts.VERDICT_COLUMNS).collect())
 
     assert rows(got) == rows(expected)
+    alerting = got.where("is_alert = 1").count()
+    queued = spark.read.parquet(paths["outbox"]).count() if os.path.exists(paths["outbox"]) else 0
+    assert queued == alerting
 
 
 def test_stream_ingest_is_exactly_once(spark, scratch_dir):
