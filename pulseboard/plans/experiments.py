@@ -148,52 +148,52 @@ def bootstrap_summary(users: DataFrame, experiments: DataFrame, n_bootstrap: int
                           ["replicates", "mean_diff", "lower", "upper", "share_positive"], counts=("replicates",))
 
 
-def _run(test):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        users, experiments = experiment_users(spark, source_dir)
-        return test(users, experiments)
-    job.__doc__ = test.__doc__
-    return job
-
-
 def run_welch_user_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Welch's t-test of user CTR between the two groups of every experiment."""
-    return _run(welch_user_ctr)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return welch_user_ctr(users, experiments)
 
 
 def run_mann_whitney_user_ctr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mann-Whitney test of user CTR between the two groups of every experiment."""
-    return _run(mann_whitney_user_ctr)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return mann_whitney_user_ctr(users, experiments)
 
 
 def run_smoothed_welch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Welch's t-test of smoothed user CTR for every experiment."""
-    return _run(smoothed_welch)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return smoothed_welch(users, experiments)
 
 
 def run_resampled_welch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Welch's t-test on 10,000 CTRs drawn with replacement per group."""
-    return _run(resampled_welch)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return resampled_welch(users, experiments)
 
 
 def run_bucket_welch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Welch's t-test on the pooled CTR of 50 hash buckets per group."""
-    return _run(bucket_welch)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return bucket_welch(users, experiments)
 
 
 def run_bucket_mann_whitney(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mann-Whitney test on the pooled CTR of 50 hash buckets per group."""
-    return _run(bucket_mann_whitney)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return bucket_mann_whitney(users, experiments)
 
 
 def run_quantile_mann_whitney(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mann-Whitney test on the 0.9 quantile of user CTR within 50 hash buckets."""
-    return _run(quantile_mann_whitney)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return quantile_mann_whitney(users, experiments)
 
 
 def run_bootstrap_difference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary of the Poisson-bootstrap CTR difference between the groups."""
-    return _run(bootstrap_summary)(spark, source_dir)
+    users, experiments = experiment_users(spark, source_dir)
+    return bootstrap_summary(users, experiments)
 
 
 def run_resample_users(spark: SparkSession, source_dir: str) -> DataFrame:
