@@ -34,7 +34,10 @@ def experiment_calendar(experiments: DataFrame, with_groups: bool = True) -> Dat
         return days.select("experiment_id", "event_date")
     sides = F.array(F.struct(F.lit("a").alias("side"), F.col("group_a").alias("exp_group")),
                     F.struct(F.lit("b").alias("side"), F.col("group_b").alias("exp_group")))
-    return days.select("experiment_id", "event_date", F.inline(sides))
+    # A group named twice is counted once, as side a.
+    return (days.select("experiment_id", "event_date", "group_a", "group_b", F.inline(sides))
+            .where((F.col("side") == "a") | (F.col("group_b") != F.col("group_a")))
+            .select("experiment_id", "event_date", "side", "exp_group"))
 
 
 def _in_span(feed: DataFrame, experiments: DataFrame) -> DataFrame:
