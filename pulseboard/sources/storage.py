@@ -34,16 +34,27 @@ def table_location(spark: SparkSession, source_dir: str, table: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set on the context if the session has none."""
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else one beside the tables.
+
+    Stable across sessions, so a restarted stream finds its progress.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = f"{output_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 
+def ensure_lineage_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root` if the
+    context has no checkpoint folder yet."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(spark))
+
+
 def checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:
     """Checkpoint folder of one streaming query over the logs in ``source_dir``.
 
