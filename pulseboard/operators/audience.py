@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import count_likes, count_views, event_date, ratio
+from pulseboard.operators.activity import first_source
 
 
 def audience_flow(feed: DataFrame) -> DataFrame:
@@ -85,3 +86,21 @@ def audience_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("in_feed").isNotNull() & F.col("in_msg").isNull()).alias("feed_only"),
                  F.count_if(F.col("in_feed").isNull() & F.col("in_msg").isNotNull()).alias("messenger_only"),
                  F.count_if(F.col("in_feed").isNotNull() & F.col("in_msg").isNotNull()).alias("both")))
+
+
+def ctr_by_source(feed: DataFrame) -> DataFrame:
+    """Per day and acquisition source: active users, views, likes and CTR.
+
+    A user's source is that of their earliest row carrying one ('unknown' if
+    none), so a user counts under one source for life.  Rows are reduced per
+    user and day before they meet the per-user sources, and both sides are
+    keyed by user.
+    """
+    per_user_day = (feed.groupBy(event_date("time").alias("date"), "user_id")
+                    .agg(count_views().alias("views"), count_likes().alias("likes")))
+    sources = feed.groupBy("user_id").agg(F.coalesce(first_source(), F.lit("unknown")).alias("source"))
+    return (per_user_day.join(sources, "user_id")
+            .groupBy("date", "source")
+            .agg(F.count("*").alias("users"), F.sum("views").cast("long").alias("views"),
+                 F.sum("likes").cast("long").alias("likes"))
+            .withColumn("ctr", ratio("likes", "views")))

@@ -9,8 +9,11 @@ from pulseboard.functions.columns import event_date, ratio
 from pulseboard.operators.activity import first_source
 
 
-def retention(feed: DataFrame, by_source: bool = False) -> DataFrame:
-    """Day-k retention per cohort, optionally split by acquisition source.
+def retention(feed: DataFrame, by_source: bool = False, grain: str = "day") -> DataFrame:
+    """Day-k (or week-k) retention per cohort, optionally split by acquisition source.
+
+    With ``grain='week'`` days become Monday weeks: the cohort is the first
+    active week and the offset counts weeks.
 
     A user's cohort is the first day with any feed row; with ``by_source`` the
     source is that of their earliest row carrying one ('unknown' if none).
@@ -22,7 +25,13 @@ def retention(feed: DataFrame, by_source: bool = False) -> DataFrame:
     shuffle keyed by user, at most one row per day of history), and counts
     returning users per cohort and offset.
     """
-    user_days = (feed.groupBy("user_id", event_date("time").alias("d"))
+    if grain == "day":
+        period, step = event_date("time"), 1
+    elif grain == "week":
+        period, step = F.trunc(event_date("time"), "week"), 7
+    else:
+        raise ValueError(f"grain must be 'day' or 'week', not {grain!r}")
+    user_days = (feed.groupBy("user_id", period.alias("d"))
                  .agg(first_source().alias("day_source")))
     by_user = Window.partitionBy("user_id")
     first_day_source = F.min(F.when(F.col("day_source").isNotNull(),
@@ -31,14 +40,14 @@ def retention(feed: DataFrame, by_source: bool = False) -> DataFrame:
               .withColumn("cohort_date", F.min("d").over(by_user))
               .withColumn("source", F.coalesce(first_day_source.over(by_user).getField("day_source"),
                                                F.lit("unknown")))
-              .withColumn("day_offset", F.datediff("d", "cohort_date")))
+              .withColumn("day_offset", (F.datediff("d", "cohort_date") / step).cast("int")))
     keys = ["source", "cohort_date"] if by_source else ["cohort_date"]
     active = tagged.groupBy(*keys, "day_offset").agg(F.count("*").alias("active_users"))
     cohorts = (tagged.where(F.col("day_offset") == 0)
                .groupBy(*keys).agg(F.count("*").alias("cohort_users")))
     last_day = user_days.select(F.max("d")).scalar()
     grid = cohorts.withColumn(
-        "day_offset", F.explode(F.sequence(F.lit(0), F.datediff(last_day, F.col("cohort_date")))))
+        "day_offset", F.explode(F.sequence(F.lit(0), (F.datediff(last_day, F.col("cohort_date")) / step).cast("int"))))
     return (grid.join(active, [*keys, "day_offset"], "left")
             .select(*keys, F.col("day_offset").cast("int").alias("day_offset"), "cohort_users",
                     F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"))

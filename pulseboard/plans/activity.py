@@ -82,3 +82,12 @@ def run_stickiness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     return audience.audience_overlap(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))
+
+
+def run_weekly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = retention.retention(read_feed_actions(spark, source_dir), grain="week")
+    return out.withColumnRenamed("cohort_date", "cohort_week").withColumnRenamed("day_offset", "week_offset")
+
+
+def run_ctr_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.ctr_by_source(read_feed_actions(spark, source_dir))
