@@ -15,9 +15,10 @@ from pulseboard.functions.columns import count_likes, count_views, event_date, r
 from pulseboard.functions.hashing import hash_bucket
 from pulseboard.operators.ranking import order_statistics
 
-# Largest experiment calendar (experiments x groups x days) shipped to every
-# executor for a map-side join; past this the join shuffles instead.
-CALENDAR_BROADCAST_ROWS = 2_000_000
+# Largest experiment calendar (experiments x groups x days, about 40 bytes a
+# row) shipped to every executor for a map-side join; past this the join
+# shuffles instead.
+CALENDAR_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -118,7 +119,9 @@ def smoothed_ctr(users: DataFrame, alpha: float | dict[int, float] = 5.0,
                  prior_group: int | None = None) -> DataFrame:
     """CTR shrunk toward a pooled CTR G: (likes + alpha G) / (views + alpha).
 
-    Users with few views move most; a user with no views gets G.  By default
+    Users with few views move most; a user with no views gets G.  The
+    per-group table has one row per experiment and group, so its size is
+    that of the (checked) calendar and it is broadcast.  By default
     G is the user's own group's pooled CTR and one ``alpha`` serves all
     groups; ``alpha`` may also map exp_group to its own weight, and
     ``prior_group`` makes that group's pooled CTR the prior of every group of
