@@ -62,7 +62,7 @@ def metric_alerts_job(spark: SparkSession, source_dir: str, as_of=None,
         raise ValueError(f"emit must be 'anomalies' or 'all', not {emit!r}")
     run_at = resolve_as_of(spark, as_of)
     feed, messages = read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir)
-    verdicts = current_verdicts(feed, messages, run_at, emit).persist()
+    verdicts = current_verdicts(feed, messages, run_at, emit)
     alerts = verdicts.where(F.col("message").isNotNull()).select(
         F.lit("alert").alias("kind"), F.col("metric").alias("key"),
         wall_clock_literal(run_at).alias("ts"), F.col("message").alias("text"))
