@@ -30,12 +30,15 @@ def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     columns are copied unchanged.  Rejected rows keep their raw columns and a
     ``reason``.
     """
-    distinct = feed.select(*schemas.FEED_ACTIONS.fieldNames()).dropDuplicates()
+    rows = feed.select(*schemas.FEED_ACTIONS.fieldNames())
     norm = action_of("action")
-    valid = norm.isin(*VALID_ACTIONS)
-    clean = (distinct.where(valid).withColumn("action", norm)
+    valid = F.coalesce(norm.isin(*VALID_ACTIONS), F.lit(False))
+    # Validity depends on the row alone, so splitting before de-duplicating
+    # gives the same rows; the large shuffle then carries valid rows only
+    # and the rejected side de-duplicates its few rows on its own.
+    clean = (rows.where(valid).dropDuplicates().withColumn("action", norm)
              .withColumn("event_date", event_date("time")))
-    rejected = (distinct.where(~F.coalesce(valid, F.lit(False)))
+    rejected = (rows.where(~valid).dropDuplicates()
                 .withColumn("reason", F.when(F.col("action").isNull(), "null_action").otherwise("unknown_action"))
                 .withColumn("event_date", event_date("time")))
     return clean, rejected
@@ -43,9 +46,9 @@ def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def split_message_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, rejected) message rows: distinct rows, rejected when no recipient is named."""
-    distinct = messages.select(*schemas.MESSAGE_ACTIONS.fieldNames()).dropDuplicates()
-    clean = distinct.where(F.col("receiver_id").isNotNull()).withColumn("event_date", event_date("time"))
-    rejected = (distinct.where(F.col("receiver_id").isNull())
+    rows = messages.select(*schemas.MESSAGE_ACTIONS.fieldNames())
+    clean = rows.where(F.col("receiver_id").isNotNull()).dropDuplicates().withColumn("event_date", event_date("time"))
+    rejected = (rows.where(F.col("receiver_id").isNull()).dropDuplicates()
                 .withColumn("reason", F.lit("null_receiver"))
                 .withColumn("event_date", event_date("time")))
     return clean, rejected
