@@ -125,3 +125,33 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, scratch_dir):
 
 def activity_buckets(spark, source):
     return buckets.feed_buckets(read_feed_actions(spark, source))
+
+
+def test_late_rows_stay_within_the_allowed_error(spark, scratch_dir):
+    feed = read_feed_actions(spark, data_dir("sf0.001"))
+    cut = CUTS[1]
+    late = (F.col("time") >= F.lit(dt.datetime(2025, 9, 5))) & (F.col("time") < F.lit(dt.datetime(2025, 9, 6)))
+    src = os.path.join(scratch_dir, "logs")
+    path = os.path.join(src, "feed_actions.parquet")
+    # First file: everything before the cut except one day; second file: the rest,
+    # so that day's rows arrive more than two weeks behind the watermark.
+    feed.where((F.col("time") < F.lit(cut)) & ~late).coalesce(1).write.parquet(path)
+    feed.where((F.col("time") >= F.lit(cut)) | late).coalesce(1).write.mode("append").parquet(path)
+    target, checkpoint = os.path.join(scratch_dir, "buckets"), os.path.join(scratch_dir, "ck")
+    stream = stream_buckets.feed_bucket_stream(read_log_stream(spark, src, "feed_actions", schemas.FEED_ACTIONS))
+    stream_buckets.start_bucket_sink(stream, target, checkpoint).awaitTermination()
+    got = {r.ts: r for r in spark.read.parquet(target).collect()}
+    every = {r.ts: r for r in buckets.feed_buckets(feed).collect()}
+    on_time = {r.ts: r for r in buckets.feed_buckets(feed.where(~late)).collect()}
+    assert len(got) == len({r for r in got})
+    max_time = feed.agg(F.max("time")).first()[0]
+    for ts, row in every.items():
+        if ts + dt.timedelta(minutes=15) > max_time - dt.timedelta(minutes=15):
+            continue
+        low = on_time.get(ts)
+        if low is None:
+            assert ts not in got or got[ts].users_feed <= row.users_feed
+            continue
+        assert ts in got
+        for m in ("users_feed", "views", "likes"):
+            assert low[m] <= got[ts][m] <= row[m]
