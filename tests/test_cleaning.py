@@ -132,3 +132,45 @@ def test_clean_message_actions_rules(spark):
     ).fetchone()[0]
     assert clean.count() == n_clean
     assert rejected.where("receiver_id IS NOT NULL").count() == 0
+
+
+def test_parser_agrees_with_rules_on_random_lines(spark):
+    import random
+
+    # Made-up export lines: each field well formed most of the time, so both
+    # parsed and bad lines are frequent.
+    rnd = random.Random(7)
+    good = {
+        "long": ["0", "7", "-3", "007", "9223372036854775807", "\\N"],
+        "int": ["0", "7", "-3", "007", "2147483647", "-2147483648", "\\N"],
+        "time": ["2025-09-02 14:37:56", "2024-02-29 00:00:00", "2025-10-05 23:59:59"],
+        "text": ["view", " Like", "", "\\N", "Kazhice", "Qelöva", "a\\Nb"],
+    }
+    bad = {
+        "long": ["9223372036854775808", "+5", " 5", "5 ", "1e3", "", "x"],
+        "int": ["2147483648", "-2147483649", "+5", " 5", "1e3", "", "x"],
+        "time": ["2025-02-29 10:00:00", "2025-13-01 00:00:00", "2025-09-02 24:00:00", "2025-09-02 23:59:60",
+                 "2025-09-02T14:37:56", "2025-09-02 14:37", "\\N", " 2025-09-02 14:37:56"],
+        "text": ["view"],
+    }
+    kinds = ["long", "long", "text", "time", "int", "int", "text", "text", "text", "text", "int"]
+    lines = []
+    for _ in range(400):
+        fields = [rnd.choice(good[k] if rnd.random() < 0.85 else bad[k]) for k in kinds]
+        if fields[0] == "\\N":
+            fields[0] = rnd.choice(["\\N", "12"])
+        n = rnd.choice([11] * 8 + [10, 12])
+        line = "\t".join((fields + ["extra"])[:n])
+        line += rnd.choice(["", "", "", "\r", "\r\r", "\n"])
+        lines.append(line)
+    df = spark.createDataFrame([(9, i + 1, s) for i, s in enumerate(lines)], schemas.FEED_DUMPS)
+    got = {r["line_no"]: r for r in cleaning.parse_feed_dumps(df).collect()}
+    statuses = []
+    for i, line in enumerate(lines):
+        status, values = parse_line(line)
+        statuses.append(status)
+        row = got[i + 1]
+        assert row["status"] == status, (line, row["reason"])
+        if status == "parsed":
+            assert tuple(row[c] for c in schemas.FEED_DUMP_COLUMNS) == values, line
+    assert statuses.count("parsed") >= 40 and statuses.count("bad") >= 40
