@@ -2,7 +2,7 @@
 
 Jobs never read the clock.  A scheduler passes ``as_of``; when it does not,
 the session setting ``pulseboard.as_of`` is used, and failing that the
-library's reference run time below.
+default run time below.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 AS_OF_CONF = "pulseboard.as_of"
-# Reference run time: the scheduled run after the last full day of the sample logs.
+# Default run time: the scheduled run the day after the last full day of the sample logs.
 DEFAULT_AS_OF = "2025-10-05 14:37:00"
 
 
