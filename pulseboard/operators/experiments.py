@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.columns import count_likes, count_views, event_date, ratio
 from pulseboard.functions.hashing import hash_bucket
 from pulseboard.operators.ranking import order_statistics
+from pulseboard.operators.sizing import broadcast_if_small
 
 # Largest experiment calendar (experiments x groups x days, about 40 bytes a
 # row) shipped to every executor for a map-side join; past this the join
@@ -21,11 +22,6 @@ from pulseboard.operators.ranking import order_statistics
 CALENDAR_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast after checking that it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def experiment_calendar(experiments: DataFrame, with_groups: bool = True) -> DataFrame:
     """One row per experiment, day (and compared group with its side)."""
     days = experiments.select(

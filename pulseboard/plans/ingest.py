@@ -20,10 +20,14 @@ from pyspark.sql import types as T
 
 from pulseboard import schemas
 from pulseboard.operators import cleaning
+from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.sources.sinks import append_rows, ensure_table, replace_partitions
 from pulseboard.sources.storage import table_location
 from pulseboard.sources.tables import read_feed_actions, read_feed_dumps, read_message_actions
 
+# Largest list of export files in one run shipped to every task.
+DUMP_IDS_BROADCAST_ROWS = 1_000_000
+
 INGESTED = T.StructType([
     T.StructField("dump_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
     *schemas.FEED_ACTIONS.fields, T.StructField("event_date", T.DateType()),
@@ -43,7 +47,12 @@ def ingest_dump_lines(spark: SparkSession, dumps: DataFrame, target: str, quaran
     # Parsed once, then written to two tables and counted.
     classified = cleaning.parse_feed_dumps(dumps).persist()
     ensure_table(spark, target, INGESTED)
-    stored_keys = spark.read.schema(INGESTED).parquet(target).select("dump_id", "line_no")
+    # Only keys of the dumps in this input can collide; the dump list (one
+    # row per export file, size-checked) filters the stored keys map side,
+    # so the anti-join's shuffle grows with the input, not the history.
+    dump_ids = broadcast_if_small(dumps.select("dump_id").distinct(), DUMP_IDS_BROADCAST_ROWS)
+    stored_keys = (spark.read.schema(INGESTED).parquet(target).select("dump_id", "line_no")
+                   .join(dump_ids, "dump_id", "left_semi"))
     fresh = (cleaning.parsed_lines(classified)
              .join(stored_keys, ["dump_id", "line_no"], "left_anti")
              .withColumn("event_date", F.to_date("time")))
