@@ -65,8 +65,10 @@ def test_ranks_match_brute_force(spark):
     values = [((i * 37) % 101) / 7.0 for i in range(600)]
     df = spark.createDataFrame([("k", v) for v in values], "key string, v double")
     counts = df.groupBy("key", "v").agg(F.count("*").alias("c"))
-    got = {r.v: r.before for r in ranking.running_counts(counts, ["key"], "v", "c", blocks=8).collect()}
-    for v, before in got.items():
+    blocked = {r.v: r.before for r in ranking.running_counts(counts, ["key"], "v", "c", blocks=8).collect()}
+    direct = {r.v: r.before for r in ranking.running_counts(counts, ["key"], "v", "c", measure=True).collect()}
+    assert blocked == direct
+    for v, before in blocked.items():
         assert before == sum(1 for w in values if w < v)
 
 
