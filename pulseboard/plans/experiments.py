@@ -87,8 +87,9 @@ def welch_user_ctr(users: DataFrame, experiments: DataFrame) -> DataFrame:
                           significance.WELCH_COLUMNS)
 
 
-def mann_whitney_user_ctr(users: DataFrame, experiments: DataFrame) -> DataFrame:
-    test = significance.mann_whitney(users, EXPERIMENT_KEY, "ctr", keys_bound=calendar_size(experiments))
+def mann_whitney_user_ctr(users: DataFrame, experiments: DataFrame, bound: int | None = None) -> DataFrame:
+    bound = calendar_size(experiments) if bound is None else bound
+    test = significance.mann_whitney(users, EXPERIMENT_KEY, "ctr", keys_bound=bound)
     return per_experiment(experiments, test,
                           significance.MANN_WHITNEY_COLUMNS)
 
@@ -99,8 +100,10 @@ def smoothed_welch(users: DataFrame, experiments: DataFrame, alpha: float = 5.0)
                           significance.WELCH_COLUMNS)
 
 
-def resampled_welch(users: DataFrame, experiments: DataFrame, n_draws: int = 10_000) -> DataFrame:
-    draws = resampling.resample_users(users, n_draws, experiments_bound=calendar_size(experiments))
+def resampled_welch(users: DataFrame, experiments: DataFrame, n_draws: int = 10_000,
+                    bound: int | None = None) -> DataFrame:
+    bound = calendar_size(experiments) if bound is None else bound
+    draws = resampling.resample_users(users, n_draws, experiments_bound=bound)
     return per_experiment(experiments, significance.welch_test(draws, EXPERIMENT_KEY, "ctr"),
                           significance.WELCH_COLUMNS)
 
