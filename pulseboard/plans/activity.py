@@ -1,4 +1,4 @@
-"""Jobs over the feed and messenger logs: activity, KPIs, retention, buckets."""
+"""Jobs over the feed and messenger logs: activity, KPIs, retention, audience tables, buckets."""
 
 from __future__ import annotations
 
