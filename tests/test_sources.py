@@ -54,3 +54,18 @@ def test_trend_series_unpivots_four_metrics(spark):
     series = trend_series(trend)
     assert series.count() == 4 * trend.count()
     assert {r.metric for r in series.select("metric").distinct().collect()} == {"ctr", "likes", "views", "users"}
+
+
+def test_read_query_splits_ranges_and_templates_the_database(spark):
+    from pulseboard.sources.database import column_bounds, read_query
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    # An in-process, in-memory database; no server or port is involved.
+    url = "jdbc:derby:memory:pulseboard_read_query;create=true"
+    rows = spark.createDataFrame([(i, i % 7) for i in range(200)], "id long, k int")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "t").option("driver", driver) \
+        .mode("overwrite").save()
+    lo, hi = column_bounds(spark, url, "APP.t", '"id"', driver=driver)
+    assert (lo, hi) == ("0", "199")
+    got = read_query(spark, url, 'SELECT "id", "k" FROM {db}.t', "id", lo, hi, 4, database="APP", driver=driver)
+    assert got.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in got.collect()) == [(i, i % 7) for i in range(200)]
