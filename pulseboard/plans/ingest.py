@@ -59,7 +59,11 @@ def ingest_dump_lines(spark: SparkSession, dumps: DataFrame, target: str, quaran
     append_rows(fresh.select(*INGESTED.fieldNames()), target)
     bad = cleaning.bad_lines(classified)
     ensure_table(spark, quarantine, QUARANTINE, ("dump_id",))
-    replace_partitions(bad, quarantine, ("dump_id",))
+    # An export may arrive in parts, so its earlier bad lines stay.
+    known_bad = (spark.read.schema(QUARANTINE).parquet(quarantine).select("dump_id", "line_no")
+                 .join(dump_ids, "dump_id", "left_semi"))
+    append_rows(bad.select(*QUARANTINE.fieldNames()).join(known_bad, ["dump_id", "line_no"], "left_anti"),
+                quarantine, ("dump_id",))
     counts = cleaning.line_counts(classified)
     if report is not None:
         counts.write.mode("overwrite").parquet(report)
@@ -87,10 +91,12 @@ def clean_log_job(spark: SparkSession, log: DataFrame, split, name: str, source_
     clean, rejected = split(log)
     target = table_location(spark, source_dir, f"clean_{name}")
     quarantine = table_location(spark, source_dir, f"{name}_quarantine")
-    replace_partitions(clean, target)
-    replace_partitions(rejected, quarantine)
+    for rows, path in ((clean, target), (rejected, quarantine)):
+        ensure_table(spark, path, rows.schema)  # a log may have no rejected rows at all
+        replace_partitions(rows, path)
     # Counted from the stored tables, so the log is de-duplicated only once.
-    stored_clean, stored_rejected = spark.read.parquet(target), spark.read.parquet(quarantine)
+    stored_clean, stored_rejected = (
+        spark.read.schema(rows.schema).parquet(path) for rows, path in ((clean, target), (rejected, quarantine)))
     counts = spark.range(1).select(
         log.select(F.count("*")).scalar().alias("rows"),
         stored_clean.select(F.count("*")).scalar().alias("clean_rows"),

@@ -43,7 +43,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Give ``schema`` in production; without it the types are inferred, which
     costs an extra pass over the files.
     """
-    reader = spark.read.option("sep", "\t").option("header", True).option("nullValue", "\\N")
+    reader = spark.read.option("sep", "\t").option("header", True).option("nullValue", "\\N").option("quote", "")
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

@@ -17,11 +17,18 @@ def stream_path(source_dir: str, name: str) -> str:
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, name: str, schema: StructType,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of a log in name order, ``max_files_per_trigger`` per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(stream_path(source_dir, name)))
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of a log, all that have arrived in one micro-batch.
+
+    Files are taken by modification time, which need not follow the times of
+    their rows.  A limit on files per micro-batch lets the watermark pass rows
+    that wait in the files left over, so set one only for logs whose files
+    were written in order of time.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(source_dir, name))
 
 
 def event_time(col: str = "time") -> Column:
