@@ -180,4 +180,6 @@ def keep_good_texts(docs: DataFrame) -> DataFrame:
     ensure_lineage_checkpoints(docs.sparkSession)
     counts = measure(docs.select("text", "lang", "source")).drop("text").checkpoint()
     named = docs.select(F.struct(*docs.columns).alias("_row"), "text", "lang", "source")
-    return judge(measure(named), robust_estimates(counts)).where("kept").select("_row.*")
+    # The row number keeps the filter above the counts, which it would otherwise work out anew for each mention.
+    numbered = measure(named).withColumn("_number", F.monotonically_increasing_id())
+    return judge(numbered, robust_estimates(counts)).where("kept and _number >= 0").select("_row.*")
