@@ -7,7 +7,8 @@ they agree on all partitions but that many, and it is enough that each set
 signs its ``differences + 1`` best filled partitions: two similar sets share
 one of these.  Very small sets sign their whole set and each subset that
 leaves one shingle out instead, as partitions of so few shingles would say
-little.  Candidates that share a signature are then checked on their texts.
+little.  Candidates that share a signature are compared by short bit sketches,
+which can only understate how much two sets differ, and then on their texts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
@@ -30,6 +31,8 @@ WIDTH = 5
 SMALL = 8
 #: Partitions for each shingle of the smallest set of a band.
 PARTITIONS_PER_SHINGLE = 0.65
+#: 64-bit words of a sketch; each of its bits is the parity of the shingles that fall on it.
+SKETCH_WORDS = 8
 #: Members of a signature's group that are compared with all others, by round.
 PIVOT_ROUNDS = ((0, 1), (1, 16), (16, 2**31 - 1))
 
@@ -42,6 +45,13 @@ def set_key(shingles: np.ndarray) -> int:
     return int(total.view(np.int64)[0]) or 1
 
 
+def sketch(shingles: np.ndarray) -> list[int]:
+    """Parities of the set over the bits; two sketches differ in at most as many bits as the sets in shingles."""
+    bits = SKETCH_WORDS * 64
+    filled = np.bincount((mix(shingles) >> np.uint64(23)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(filled.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _partition_signatures(shingles: np.ndarray, low: int, differences: int) -> np.ndarray:
     parts = max(round(PARTITIONS_PER_SHINGLE * low), 5 * low // 9 + 1)
     part = (mix(shingles + np.uint64(low)) >> np.uint64(11)) % np.uint64(parts)
@@ -76,14 +86,16 @@ def _texts(batch: pa.RecordBatch, column: str) -> Iterator[bytes | None]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys = [], []
+        sizes, keys, sketches = [], [], []
         for text in _texts(batch, "text"):
             shingles = shingle_set(text, WIDTH)
             sizes.append(len(shingles))
             keys.append(set_key(shingles))
+            sketches.append(sketch(shingles))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-            ["doc_id", "n_shingles", "set_id"])
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+             pa.array(sketches, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_id", "sketch"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +142,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a").filter(chosen), batch.column("b").filter(chosen)], ["a", "b"])
 
 
+def _may_link(size: Column, other_size: Column, bits: Column, other_bits: Column) -> Column:
+    """False for sets that differ in size or sketch by more than similar ones can."""
+    differing = sum((F.bit_count(bits[i].bitwiseXOR(other_bits[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return ((100 * F.least(size, other_size) >= THRESHOLD_PERCENT * F.greatest(size, other_size))
+            & ((100 + THRESHOLD_PERCENT) * differing <= (100 - THRESHOLD_PERCENT) * (size + other_size)))
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs (doc_id, text)``.
 
@@ -147,9 +166,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """
     ensure_lineage_checkpoints(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long").checkpoint()
+    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch array<long>").checkpoint()
     known = sets.where("set_id <> 0 and doc_id is not null")
     owners = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sketches = known.groupBy("set_id").agg(F.first("sketch").alias("sketch"))
 
     rows = docs.where("doc_id is not null").select("text").mapInArrow(_sign, "signature long, set_id long, size int")
     by_signature = Window.partitionBy("signature")
@@ -163,18 +183,16 @@ def link_similar(docs: DataFrame) -> DataFrame:
              if groups.limit(1).count() else None)
     links, labels = None, None
     for low, high in PIVOT_ROUNDS if texts is not None else ():
-        members = groups
-        if labels is not None:
-            members = (groups.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-                       .withColumn("component", F.coalesce("component", "set_id")))
-        else:
-            members = groups.withColumn("component", F.col("set_id"))
+        described = sketches.withColumn("component", F.col("set_id")) if labels is None else (
+            sketches.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("component", F.coalesce("component", "set_id")))
+        members = groups.join(described, "set_id")
         pivots = members.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
-            "signature", F.col("set_id").alias("a"), F.col("size").alias("size_a"),
-            F.col("rank").alias("rank_a"), F.col("component").alias("component_a"))
-        pairs = (members.join(pivots, "signature")
-                 .where("rank > rank_a and component <> component_a "
-                        f"and 100 * least(size, size_a) >= {THRESHOLD_PERCENT} * greatest(size, size_a)")
+            "signature", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a"),
+            F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
+        pairs = (members.join(pivots, (members["signature"] == pivots["signature"])
+                              & F.expr("rank > rank_a and component <> component_a")
+                              & _may_link(F.col("size"), F.col("size_a"), F.col("sketch"), F.col("sketch_a")))
                  .select("a", F.col("set_id").alias("b")).distinct())
         found = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")

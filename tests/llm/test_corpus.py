@@ -82,6 +82,8 @@ def test_signatures_meet_for_every_similar_pair():
             common = len(np.intersect1d(a, b))
             if 100 * common >= 80 * (len(a) + len(b) - common):
                 assert set(similarity_join.signatures(a)) & set(similarity_join.signatures(b)), (len(a), len(b))
+            bits = [x ^ y for x, y in zip(similarity_join.sketch(a), similarity_join.sketch(b))]
+            assert sum((x & (2**64 - 1)).bit_count() for x in bits) <= len(a) + len(b) - 2 * common
 
 
 def test_source_mix_shares_by_weight_up_to_the_limit(spark, docs, empty):
