@@ -9,7 +9,7 @@ from pulseboard.operators import anomaly, buckets
 from pulseboard.functions.columns import wall_clock_literal
 from pulseboard.plans.schedule import resolve_as_of
 from pulseboard.sources.sinks import write_outbox
-from pulseboard.sources.storage import table_location
+from pulseboard.sources.storage import ensure_lineage_checkpoints, table_location
 from pulseboard.sources.tables import read_feed_actions, read_message_actions
 
 OUTBOX_TABLE = "outbox"
@@ -56,17 +56,19 @@ def metric_alerts_job(spark: SparkSession, source_dir: str, as_of=None,
 
     With ``emit='all'`` every metric's message is queued, alerting or not.
     Outbox rows are keyed by kind 'alert', the metric and the run time, so a
-    rerun for the same ``as_of`` replaces rather than repeats them.
+    rerun for the same ``as_of`` replaces rather than repeats them, and
+    withdraws those that no longer hold.
     """
     if emit not in ("anomalies", "all"):
         raise ValueError(f"emit must be 'anomalies' or 'all', not {emit!r}")
     run_at = resolve_as_of(spark, as_of)
     feed, messages = read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir)
-    verdicts = current_verdicts(feed, messages, run_at, emit)
+    ensure_lineage_checkpoints(spark)
+    verdicts = current_verdicts(feed, messages, run_at, emit).checkpoint()  # a row for each metric
     alerts = verdicts.where(F.col("message").isNotNull()).select(
         F.lit("alert").alias("kind"), F.col("metric").alias("key"),
         wall_clock_literal(run_at).alias("ts"), F.col("message").alias("text"))
-    write_outbox(alerts, outbox or table_location(spark, source_dir, OUTBOX_TABLE))
+    write_outbox(alerts, outbox or table_location(spark, source_dir, OUTBOX_TABLE), run=("alert", run_at))
     return verdicts
 
 

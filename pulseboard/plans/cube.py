@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard import schemas
 from pulseboard.operators import cube
 from pulseboard.plans.schedule import resolve_as_of, yesterday
-from pulseboard.sources.sinks import ensure_table, read_table, replace_partitions
-from pulseboard.sources.storage import table_location
+from pulseboard.sources.sinks import empty_stale_partitions, ensure_table, read_table, replace_partitions
+from pulseboard.sources.storage import ensure_lineage_checkpoints, table_location
 from pulseboard.sources.tables import read_feed_actions, read_message_actions
 
 CUBE_TABLE = "daily_cube"
@@ -32,14 +32,18 @@ def run_user_daily_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return cube.user_daily_all(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))
 
 
-def store_cube(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Create the cube table if absent and replace the partitions ``rows`` holds.
+def store_cube(spark: SparkSession, rows: DataFrame, path: str, covered: Column) -> None:
+    """Create the cube table if absent and replace the days that ``covered`` selects.
 
     A day of the cube is one row per dimension value, so each day is written
-    by one task as one file instead of a file per task and day.
+    by one task as one file instead of a file per task and day.  A covered day
+    without rows is left empty.
     """
+    ensure_lineage_checkpoints(spark)
+    rows = rows.select(*schemas.DAILY_CUBE.fieldNames()).checkpoint()
     ensure_table(spark, path, schemas.DAILY_CUBE)
-    replace_partitions(rows.select(*schemas.DAILY_CUBE.fieldNames()).repartition("event_date"), path)
+    replace_partitions(rows.repartition("event_date"), path)
+    empty_stale_partitions(read_cube(spark, path).where(covered), rows, path)
 
 
 def read_cube(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def daily_cube_job(spark: SparkSession, source_dir: str, as_of=None, population:
     feed, messages = read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir)
     table = CUBE_TABLE if population == "senders" else CUBE_ALL_TABLE
     path = target or table_location(spark, source_dir, table)
-    store_cube(spark, cube.daily_cube(feed, messages, day, population), path)
+    store_cube(spark, cube.daily_cube(feed, messages, day, population), path, F.col("event_date") == F.lit(day))
     return read_cube(spark, path, day)
 
 
@@ -68,7 +72,9 @@ def backfill_job(spark: SparkSession, source_dir: str, target: str | None = None
     """
     feed, messages = read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir)
     path = target or table_location(spark, source_dir, CUBE_TABLE)
-    store_cube(spark, cube.cube_all_days(feed, messages), path)
+    first, last = (feed.select("time").unionByName(messages.select("time"))
+                   .agg(F.to_date(F.min("time")), F.to_date(F.max("time"))).first())
+    store_cube(spark, cube.cube_all_days(feed, messages), path, F.col("event_date").between(F.lit(first), F.lit(last)))
     return read_cube(spark, path)
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from pulseboard import schemas
 from pulseboard.plans import alerts
-from pulseboard.sources.sinks import read_outbox
+from pulseboard.plans.cube import read_cube, store_cube
+from pulseboard.sources.sinks import read_outbox, write_outbox
 from pulseboard.sources.tables import read_tsv
 from tests.conftest import data_dir
 
@@ -34,8 +38,6 @@ def test_emit_all_queues_every_metric(spark, scratch_dir):
 
 
 def test_write_daily_modes(spark, scratch_dir):
-    import datetime as dt
-
     from pulseboard.sources.sinks import write_daily
     path = os.path.join(scratch_dir, "daily")
     day = spark.createDataFrame([(dt.date(2025, 10, 4), 1)], "event_date date, n int")
@@ -46,6 +48,29 @@ def test_write_daily_modes(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 2
 
 
+def test_a_rerun_without_alerts_withdraws_the_earlier_ones(spark, scratch_dir):
+    outbox, run_at = os.path.join(scratch_dir, "withdrawn"), dt.datetime(2025, 10, 5, 14, 37)
+    queued = spark.createDataFrame([("alert", "ctr", run_at, "made-up alert"), ("report", "day", run_at, "made-up report")],
+                                   "kind string, key string, ts timestamp_ntz, text string")
+    write_outbox(queued, outbox, run=("alert", run_at))
+    write_outbox(queued.limit(0), outbox, run=("alert", run_at - dt.timedelta(minutes=15)))
+    assert read_outbox(spark, outbox).count() == 2
+    write_outbox(queued.limit(0), outbox, run=("alert", run_at))
+    assert [r.kind for r in read_outbox(spark, outbox).collect()] == ["report"]
+
+
+def test_a_day_recomputed_as_empty_loses_its_old_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "emptied_cube")
+    days = [dt.date(2025, 10, day) for day in (2, 3, 4)]
+    blank = {field.name: None for field in schemas.DAILY_CUBE}
+    rows = spark.createDataFrame([tuple((blank | {"event_date": day}).values()) for day in days], schemas.DAILY_CUBE)
+    store_cube(spark, rows, path, F.lit(True))
+    store_cube(spark, rows.limit(0), path, F.col("event_date") == F.lit(days[2]))
+    assert {r.event_date for r in read_cube(spark, path).collect()} == set(days[:2])
+    store_cube(spark, rows.where(F.col("event_date") == F.lit(days[0])), path, F.col("event_date") <= F.lit(days[1]))
+    assert [r.event_date for r in read_cube(spark, path).collect()] == days[:1]
+
+
 def test_trend_series_unpivots_four_metrics(spark):
     from pulseboard.operators.activity import kpi_trend
     from pulseboard.plans.report import trend_series
