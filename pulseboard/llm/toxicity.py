@@ -88,8 +88,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     else:
         trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7).fit(taught.where(F.col("_part").isin(*FIT)))
         raw = vector_to_array("probability")[1]
-        calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(
-            trees.transform(taught.where(F.col("_part") == CALIBRATE)).select(raw.alias("raw"), "label"))
+        # Very many texts share a score, so each score is one weighted row.
+        calibration = IsotonicRegression(featuresCol="raw", predictionCol="score", weightCol="weight").fit(
+            trees.transform(taught.where(F.col("_part") == CALIBRATE)).groupBy(raw.alias("raw"))
+            .agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")))
         scored = calibration.transform(trees.transform(rows).withColumn("raw", raw))
     return scored.select("doc_id", F.coalesce(F.col("_part") == HELD_OUT, F.lit(False)).alias("held_out"),
                          F.least(F.lit(1.0), F.greatest(F.lit(0.0), "score")).alias("score")).withColumn(
