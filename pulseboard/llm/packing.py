@@ -9,17 +9,15 @@ pieces by their rank among those of equal length.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseboard.llm.token_units import Remembered, space_led_parts
+from pulseboard.llm.byte_tokens import byte_tokenizer
 from pulseboard.sources.storage import ensure_lineage_checkpoints
 
 CAPACITY = 1024
@@ -31,25 +29,9 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> Remembered:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-
-    def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, dtype="<u4").tobytes()
-                for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-
-    return Remembered(encode)
-
-
 def token_ids(text: str | None, tokenizer_path: str) -> np.ndarray:
     """Ids of a byte-level BPE tokenizer file, and the id that ends a document."""
-    known = _encoder(tokenizer_path)
-    ids = b"".join(known.of(space_led_parts(text))) if text else b""
-    return np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+    return np.append(byte_tokenizer(tokenizer_path).encode(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:

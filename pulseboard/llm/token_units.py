@@ -1,26 +1,12 @@
-"""Texts cut where no tokenizer merges across, so that each distinct part is encoded once."""
+"""Values of the parts of texts, worked out once for each distinct part."""
 
 from __future__ import annotations
 
-import re
-import sys
 from collections.abc import Callable
 
 #: Parts remembered by a worker before it starts afresh.
 MOST_REMEMBERED = 400_000
 
-_WHITE_SPACE = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace()]
-_SPACE_AFTER_SPACE = [c + " " for c in _WHITE_SPACE]
-_BOUNDARY = re.compile(r"(?<=\S)(?= )")
-
-
-def space_led_parts(text: str) -> list[str]:
-    """Parts that begin with the space after a word; all but the first lead with it."""
-    if text[:1] == " " or any(pair in text for pair in _SPACE_AFTER_SPACE):
-        return _BOUNDARY.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + part for part in rest]]
-
 
 class Remembered(dict):
     """Values of parts, worked out for all new ones of a text together."""

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulseboard.llm.byte_tokens import byte_tokenizer
 from pulseboard.llm import (licences, packing, quality_rules, repeated_text, similarity_join, source_mix, surrogates,
                             token_counts, toxicity, vector_search)
 from pulseboard.llm.queries import tokenizer_file
@@ -114,6 +115,17 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_byte_tokens_equal_the_library():
+    from tokenizers import Tokenizer
+    path = tokenizer_file("byte_bpe_50k.json")
+    library, own = Tokenizer.from_file(path), byte_tokenizer(path)
+    letters = "abehinorst'ABC 12.,!?\n\t éßж漢\u0301\U0001f600\x85\u200b"
+    drawn = np.random.default_rng(3).integers(0, len(letters), size=(500, 40))
+    texts = ["", " ", "a <|endoftext|> b", "\n" * 1_500_000, "ab" * 50_000, *["".join(letters[i] for i in row) for row in drawn]]
+    for text in texts:
+        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_surrogates_keep_kind_identity_and_the_rest(spark, empty):
     rows = [("Mrs. Jane Roe, +1 (017) 555-7713, j.roe@mail.example.com", "x"), ("or +1 017 555 7713 and Ms Roe.", "x"),
             ("nothing here", None), ("", "x"), (None, "x")]
