@@ -5,14 +5,22 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+#: Characters of texts that are encoded together.
+BLOCK = 1 << 24
 #: How byte-level pre-tokenizers split texts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Runs of white space that overflow the stack of tiktoken's patterns are far longer than this.
 _LONG_SPACE = re.compile(r"\s{10000}")
+#: Without these, a text splits before each of its spaces.
+_SPACE = r"[\t-\r\x{85}\p{Z}]"
+UNLIKE_WORDS = rf"^ |^$|{_SPACE} | {_SPACE}| $"
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -55,16 +63,59 @@ class ByteTokenizer:
                  if token not in self._special}
         if merged != sorted(merged) or len(ranks) != len(merged) + 256:
             return None
+        self._leads = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self._leads[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    def _left_to_library(self, text: str) -> bool:
+        return self._fast is None or any(x in text for x in self._special) or bool(_LONG_SPACE.search(text))
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without any that a template would add."""
-        if self._fast is None or any(x in text for x in self._special) or _LONG_SPACE.search(text):
+        if self._left_to_library(text):
             ids = self._library.encode(text, add_special_tokens=False).ids
         else:
             ids = self._fast.encode_ordinary(text)
         return np.array(ids, dtype="<u4")
 
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text; a word that texts of a block share is encoded once."""
+        block: list[str] = []
+        size = 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, texts: list[str]) -> Iterator[np.ndarray]:
+        unlike = pc.match_substring_regex(pa.array(texts, pa.string()), UNLIKE_WORDS).to_pylist()
+        in_words = [not odd and not self._left_to_library(text) for text, odd in zip(texts, unlike)]
+        by_words = self._encode_words([text for text, split in zip(texts, in_words) if split])
+        for text, split in zip(texts, in_words):
+            yield next(by_words) if split else self.encode(text)
+
+    def _encode_words(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if not texts:
+            return
+        words = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        edges, coded = words.offsets.to_numpy(), words.values.dictionary_encode()
+        # Every word but a text's first takes the space before it; only there do tokens begin with one.
+        distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")
+        ids = np.array(self._fast.encode_ordinary(" " + distinct[0].as_py()), dtype="<u4")
+        begins = np.flatnonzero(self._leads[ids])
+        firsts = [self._fast.encode_ordinary(text.split(" ", 1)[0]) for text in texts]
+        counts = np.concatenate([np.diff(begins, append=len(ids)), [len(first) for first in firsts]])
+        ids = np.concatenate([ids, *[np.array(first, dtype="<u4") for first in firsts]])
+        begins = np.cumsum(counts) - counts
+        which = coded.indices.to_numpy().copy()
+        which[edges[:-1]] = len(coded.dictionary) + np.arange(len(texts))
+        ends = np.cumsum(counts[which])
+        places = np.repeat(begins[which] - ends + counts[which], counts[which]) + np.arange(ends[-1])
+        yield from np.split(ids[places], ends[edges[1:-1] - 1])
+
 
 @lru_cache(maxsize=2)
 def byte_tokenizer(path: str) -> ByteTokenizer:

@@ -29,19 +29,15 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
-def token_ids(text: str | None, tokenizer_path: str) -> np.ndarray:
-    """Ids of a byte-level BPE tokenizer file, and the id that ends a document."""
-    return np.append(byte_tokenizer(tokenizer_path).encode(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-
-
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """A row for each piece of each document: its place in the document, length and checksum of ids."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = token_ids(text.as_py(), tokenizer_path)
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), byte_tokenizer(tokenizer_path).encode_all(texts)):
+                ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 rows += [(doc_id, at, len(part := ids[at:at + capacity]), zlib.crc32(part.tobytes()), len(ids))
                          for at in range(0, len(ids), capacity)]
             columns = zip(*rows) if rows else [[]] * 5

@@ -122,8 +122,10 @@ def test_byte_tokens_equal_the_library():
     letters = "abehinorst'ABC 12.,!?\n\t éßж漢\u0301\U0001f600\x85\u200b"
     drawn = np.random.default_rng(3).integers(0, len(letters), size=(500, 40))
     texts = ["", " ", "a <|endoftext|> b", "\n" * 1_500_000, "ab" * 50_000, *["".join(letters[i] for i in row) for row in drawn]]
-    for text in texts:
-        assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    texts += ["a b", "b a\n", "a\tb c d\n", " a b", "a b ", "a \tb", "one  two", "a\n b", "x", *[text.replace(" ", "a ") for text in texts[9:]]]
+    expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert [own.encode(text).tolist() for text in texts] == expected
+    assert [ids.tolist() for ids in own.encode_all(texts)] == expected
 
 
 def test_surrogates_keep_kind_identity_and_the_rest(spark, empty):
