@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.shingles import BASE, INVERSE, mix, powers
@@ -178,12 +178,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("key"),
                        text.cast("binary").alias("text"))
     found = docs.mapInArrow(_find_anchors, "anchor long, around long, key long, at long, begin long, end long")
-    same_anchor, same_text = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
-    shared = (found.withColumn("copies", F.count("*").over(same_text)).withColumn("places", F.count("*").over(same_anchor))
-              .where("places > 1").withColumn("one", F.row_number().over(same_text.orderBy("key", "at")) == 1)
-              .select("anchor", "around", "key", "at", "begin", "end", "copies", "places", "one").checkpoint())
-    whole = shared.where("copies > 1").select("key", "begin", "end")
-    unlike = shared.where("one and copies < places").groupBy("key").agg(
+    # Sums are combined before each shuffle, and joins can share out an anchor that very many texts hold.
+    repeated = (found.groupBy("anchor").agg(F.count("*").alias("places"), F.min("around").alias("_least"),
+                                            F.max("around").alias("_most"))
+                .where("places > 1").select("anchor", (F.col("_least") < F.col("_most")).alias("differ")))
+    shared = found.join(repeated, "anchor").checkpoint()
+    kinds = (shared.groupBy("anchor", "around")
+             .agg(F.count("*").alias("copies"), F.max("differ").alias("differ"),
+                  F.min(F.struct("key", "at", "begin", "end")).alias("one")).checkpoint())
+    alike = kinds.where("copies > 1").select("anchor", "around")
+    whole = shared.join(alike, ["anchor", "around"], "left_semi").select("key", "begin", "end")
+    unlike = kinds.where("differ").select("anchor", "one.*").groupBy("key").agg(
         F.collect_list(F.struct("anchor", "at", "begin", "end")).alias("parts"))
     pieces = docs.join(unlike, "key").select(
         "key", "text", F.explode("parts").alias("part")).select(
