@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseboard import schemas
+from pulseboard.functions.columns import event_date
 from pulseboard.operators import cleaning
 from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.sources.sinks import append_rows, ensure_table, replace_partitions
@@ -94,13 +95,15 @@ def clean_log_job(spark: SparkSession, log: DataFrame, split, name: str, source_
     for rows, path in ((clean, target), (rejected, quarantine)):
         ensure_table(spark, path, rows.schema)  # a log may have no rejected rows at all
         replace_partitions(rows, path)
-    # Counted from the stored tables, so the log is de-duplicated only once.
+    # Counted from the stored days of this log, so it is de-duplicated only once.
+    days = log.select(event_date("time").alias("_day")).distinct()
     stored_clean, stored_rejected = (
         spark.read.schema(rows.schema).parquet(path) for rows, path in ((clean, target), (rejected, quarantine)))
+    of_log = F.col("event_date").eqNullSafe(F.col("_day"))
     counts = spark.range(1).select(
         log.select(F.count("*")).scalar().alias("rows"),
-        stored_clean.select(F.count("*")).scalar().alias("clean_rows"),
-        stored_rejected.select(F.count("*")).scalar().alias("invalid_rows"),
+        stored_clean.join(days, of_log, "left_semi").select(F.count("*")).scalar().alias("clean_rows"),
+        stored_rejected.join(days, of_log, "left_semi").select(F.count("*")).scalar().alias("invalid_rows"),
     ).withColumn("repeated_rows", F.col("rows") - F.col("clean_rows") - F.col("invalid_rows"))
     counts.write.mode("overwrite").parquet(table_location(spark, source_dir, f"clean_{name}_report"))
     return stored_clean

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from pulseboard import schemas
+from pulseboard.operators import cleaning
 from pulseboard.plans import activity, ingest
+from pulseboard.sources.storage import table_location
 from pulseboard.sources.tables import read_feed_actions, read_tsv
 from pulseboard.streaming import buckets
 from tests.conftest import data_dir
@@ -42,6 +44,18 @@ def test_cleaning_a_clean_log(spark, scratch_dir):
     assert ingest.run_clean_feed_actions(spark, scratch_dir).count() == 50
 
 
+def test_cleaning_counts_the_given_log_only(spark, scratch_dir):
+    log = read_feed_actions(spark, data_dir("odd"))
+    first = log.agg(F.min(F.to_date("time"))).first()[0]
+    one_day = log.where(F.to_date("time") == first)
+    for part in (log, one_day):
+        ingest.clean_log_job(spark, part, cleaning.split_feed_actions, "feed_actions", scratch_dir)
+    clean, rejected = cleaning.split_feed_actions(one_day)
+    counts = spark.read.parquet(table_location(spark, scratch_dir, "clean_feed_actions_report")).first()
+    assert (counts.rows, counts.clean_rows, counts.invalid_rows) == (one_day.count(), clean.count(), rejected.count())
+    assert counts.repeated_rows >= 0
+
+
 def test_quotes_in_tab_separated_text_are_text(spark, scratch_dir):
     path = os.path.join(scratch_dir, "names.tsv")
     with open(path, "w") as out:
