@@ -7,7 +7,9 @@ strings hold the same one at the same place, so strings need comparing only
 around equal anchors.  Where the surroundings of two anchors are equal as a
 whole, all strings there are; the surroundings of the others are sorted as
 suffixes: on their first bytes, a few at a time with single ones put aside at
-each step, and those that still agree on a fingerprint of all the rest.
+each step, and those that still agree on a fingerprint of all the rest.  An
+anchor with too many different surroundings for one task has its strings
+counted by fingerprint instead, which shares them out over all tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ REACH = LENGTH - ANCHOR
 SHALLOW = 32
 #: Suffixes sorted at once.
 BLOCK = 1_000_000
+#: Different surroundings of one anchor that one task compares; those of others are counted by fingerprint.
+COMPARED_TOGETHER = 1000
+#: Surroundings, of one or more anchors, that are handled at once.
+PIECES = 4000
+#: Parts into which the places of one string are dealt when they are looked up.
+SHARES = 16
 
 _bytes = np.random.Generator(np.random.PCG64(8)).integers(1, 2**64 - 1, size=256, dtype=np.uint64)
 
@@ -73,8 +81,13 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, hashes[at], around
 
 
-def repeated_windows(texts: list[bytes], lefts: np.ndarray) -> list[np.ndarray]:
-    """Starts of the 200-byte strings in each text that another holds at the same distance from the anchor."""
+def repeated_windows(texts: list[bytes], lefts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last start of the 200-byte strings in each text that another of its group holds at the same place.
+
+    ``lefts`` are the places of the anchors, which all these strings hold: what
+    they cover together reaches from the first to the end of the last.  A text
+    without such strings has a first start after the last one.
+    """
     data = np.frombuffer(b"".join(texts) + bytes(8), dtype=np.uint8)
     sizes = np.array([len(text) for text in texts])
     offsets = np.cumsum(sizes) - sizes
@@ -82,13 +95,14 @@ def repeated_windows(texts: list[bytes], lefts: np.ndarray) -> list[np.ndarray]:
     for i in range(8):
         words = (words << np.uint64(8)) | data[i:len(data) - 7 + i]
     sums = _sums(data)
-    found: list[list[np.ndarray]] = [[] for _ in texts]
+    first, last = sizes.copy(), np.full(len(texts), -1)
     together = max(1, BLOCK // len(texts))
     for low in range(0, REACH + 1, together):
         before = np.arange(low, min(low + together, REACH + 1))  # bytes between the string's start and the anchor
         begins = lefts[:, None] - before[None, :]
         which, column = np.nonzero((begins >= 0) & (begins + LENGTH <= sizes[:, None]))
-        start, group = offsets[which] + begins[which, column], before[column].astype(np.uint64)
+        start = offsets[which] + begins[which, column]
+        group = (groups[which] * (REACH + 1) + before[column]).astype(np.uint64)
         for depth in range(0, SHALLOW + 1, 8):
             if depth < SHALLOW:
                 key = words[start + depth]
@@ -100,9 +114,9 @@ def repeated_windows(texts: list[bytes], lefts: np.ndarray) -> list[np.ndarray]:
             shared = ~(new[:-1] & new[1:])  # alone since this depth: settled
             group = np.cumsum(new[:-1])[shared].astype(np.uint64)
             start, which = start[order][shared], which[order][shared]
-        for text in np.unique(which):
-            found[text].append(start[which == text] - offsets[text])
-    return [np.sort(np.concatenate(x)) if x else np.empty(0, dtype=np.int64) for x in found]
+        np.minimum.at(first, which, start - offsets[which])
+        np.maximum.at(last, which, start - offsets[which])
+    return first, last
 
 
 def _merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,23 +146,59 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated strings; rows come sorted by anchor."""
 
     def spans(rows: list[tuple]) -> pa.RecordBatch:
-        out = []
-        found = repeated_windows([row[4] for row in rows], np.array([row[2] - row[3] for row in rows])) if rows else []
-        for (_, key, _, begin, _), starts in zip(rows, found):
-            out += [(key, begin + int(a), begin + int(b)) for a, b in zip(*_merged(starts, starts + LENGTH))]
-        columns = zip(*out) if out else [[]] * 3
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["key", "begin", "end"])
+        anchor, key, at, begin = np.array([row[:4] for row in rows], dtype=np.int64).reshape(-1, 4).T
+        if rows:
+            groups = np.cumsum(np.append(0, anchor[1:] != anchor[:-1]))
+            first, last = repeated_windows([row[4] for row in rows], at - begin, groups)
+            some = first <= last
+            key, begin, end = key[some], (begin + first)[some], (begin + last)[some] + LENGTH
+        else:
+            end = begin
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (key, begin, end)], ["key", "begin", "end"])
 
     waiting: list[tuple] = []
     for batch in batches:
         for row in zip(*[batch.column(x).to_pylist() for x in ("anchor", "key", "at", "begin", "piece")]):
-            if waiting and waiting[0][0] != row[0]:
+            if len(waiting) >= PIECES and waiting[-1][0] != row[0]:
                 yield spans(waiting)
                 waiting = []
             waiting.append(row)
     yield spans(waiting)
 
 
+def _print_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A fingerprint of every 200-byte string that holds the anchor, and of its place around it."""
+    for whole in batches:
+        for low in range(0, whole.num_rows, PIECES):
+            batch = whole.slice(low, PIECES)
+            anchor, key, at, begin = (batch.column(x).to_numpy() for x in ("anchor", "key", "at", "begin"))
+            texts = batch.column("piece").to_pylist()
+            sizes = np.array([len(text) for text in texts])
+            offsets = np.cumsum(sizes) - sizes
+            begins = (at - begin)[:, None] - np.arange(REACH + 1)[None, :]
+            which, before = np.nonzero((begins >= 0) & (begins + LENGTH <= sizes[:, None]))
+            inside = begins[which, before]
+            start = offsets[which] + inside
+            prints = mix(_fingerprints(_sums(np.frombuffer(b"".join(texts), dtype=np.uint8)), start, start + LENGTH)
+                         + before.astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (anchor[which], prints.view(np.int64), key[which], begin[which] + inside)],
+                ["anchor", "print", "key", "begin"])
+
+
+def _count_windows(pieces: DataFrame) -> DataFrame:
+    """Spans of repeated strings around anchors of any number of surroundings."""
+    windows = (pieces.mapInArrow(_print_windows, "anchor long, print long, key long, begin long")
+               .withColumn("share", F.pmod("key", F.lit(SHARES))))
+    repeated = (windows.groupBy("anchor", "print").count().where("count > 1")
+                .select("anchor", "print", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long")))
+                        .alias("share")))
+    # Strings that start within one length of each other leave no gap.
+    return (windows.join(repeated, ["anchor", "print", "share"], "left_semi")
+            .groupBy("key", F.floor(F.col("begin") / LENGTH).alias("_stretch"))
+            .agg(F.min("begin").alias("begin"), (F.max("begin") + LENGTH).alias("end")).drop("_stretch"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -181,22 +231,35 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Sums are combined before each shuffle, and joins can share out an anchor that very many texts hold.
     repeated = (found.groupBy("anchor").agg(F.count("*").alias("places"), F.min("around").alias("_least"),
                                             F.max("around").alias("_most"))
-                .where("places > 1").select("anchor", (F.col("_least") < F.col("_most")).alias("differ")))
-    shared = found.join(repeated, "anchor").checkpoint()
+                .where("places > 1").select("anchor", (F.col("_least") < F.col("_most")).alias("differ"),
+                                            (F.col("places") > COMPARED_TOGETHER).alias("many")))
+    # Joined by the inverted key: on the sums' own key their side would not be shuffled, and only joins that
+    # shuffle both sides are shared out.
+    repeated = repeated.withColumn("_inverted", F.bitwise_not("anchor")).drop("anchor")
+    shared = found.join(repeated, F.bitwise_not("anchor") == F.col("_inverted")).drop("_inverted").checkpoint()
     kinds = (shared.groupBy("anchor", "around")
-             .agg(F.count("*").alias("copies"), F.max("differ").alias("differ"),
+             .agg(F.count("*").alias("copies"), F.max("differ").alias("differ"), F.max("many").alias("many"),
                   F.min(F.struct("key", "at", "begin", "end")).alias("one")).checkpoint())
-    alike = kinds.where("copies > 1").select("anchor", "around")
-    whole = shared.join(alike, ["anchor", "around"], "left_semi").select("key", "begin", "end")
-    unlike = kinds.where("differ").select("anchor", "one.*").groupBy("key").agg(
-        F.collect_list(F.struct("anchor", "at", "begin", "end")).alias("parts"))
+    alike = kinds.where("copies > 1").select(F.bitwise_not("anchor").alias("_anchor"),
+                                             F.bitwise_not("around").alias("_around"))
+    whole = shared.join(alike, (F.bitwise_not("anchor") == F.col("_anchor"))
+                        & (F.bitwise_not("around") == F.col("_around")), "left_semi").select("key", "begin", "end")
+    crowded = (kinds.where("differ and many").groupBy("anchor").count().where(F.col("count") > COMPARED_TOGETHER)
+               .select("anchor", F.lit(True).alias("crowded")).checkpoint())
+    some_crowded = crowded.limit(1).count() > 0
+    unlike = kinds.where("differ").select("anchor", "one.*")
+    unlike = (unlike.join(crowded, "anchor", "left") if some_crowded else unlike.withColumn("crowded", F.lit(None)))
+    unlike = unlike.groupBy("key").agg(F.collect_list(F.struct(
+        "anchor", "at", "begin", "end", F.col("crowded").isNotNull().alias("crowded"))).alias("parts"))
     pieces = docs.join(unlike, "key").select(
         "key", "text", F.explode("parts").alias("part")).select(
-        "part.anchor", "key", "part.at", "part.begin",
+        "part.anchor", "key", "part.at", "part.begin", "part.crowded",
         F.substring(F.col("text"), F.col("part.begin").cast("int") + 1,
                     (F.col("part.end") - F.col("part.begin")).cast("int")).alias("piece"))
-    partly = (pieces.repartition("anchor").sortWithinPartitions("anchor")
+    partly = (pieces.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_compare, "key long, begin long, end long"))
+    if some_crowded:
+        partly = partly.unionByName(_count_windows(pieces.where("crowded")))
     spans = whole.unionByName(partly).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -155,8 +155,9 @@ def test_toxicity_learns_from_labels(spark, empty):
     assert toxicity.score_toxicity(empty, table.limit(0)).count() == 0
 
 
-def test_repeated_passages(docs, empty):
-    rows, count = made_up_rows(), Counter()
+def without_repeats(rows: list[tuple]) -> set[tuple]:
+    """Brute force: id, sizes, spans and checksum of what is left of each text."""
+    count = Counter()
     for _, text, *_ in rows:
         data = (text or "").encode()
         count.update(data[i:i + 200] for i in range(len(data) - 199))
@@ -170,12 +171,39 @@ def test_repeated_passages(docs, empty):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = int(np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1))
         expected.append((str(doc_id), len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
+    return set(expected)
+
+
+def test_repeated_passages(docs, empty):
+    expected = without_repeats(made_up_rows())
     got = repeated_text.remove_repeats(docs).drop("kept").collect()
-    assert {(str(r.doc_id), *r[1:]) for r in got} == set(expected)
+    assert {(str(r.doc_id), *r[1:]) for r in got} == expected
     assert any(row[2] for row in expected)
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_in_very_many_texts_is_shared_out(spark, monkeypatch):
+    rnd = random.Random(6)  # the texts are made up
+    passage, other = ("".join(rnd.choice("abcdefgh ") for _ in range(size)) for size in (330, 260))
+    rows = [(i, "".join(rnd.choice("klmnop ") for _ in range(rnd.randint(0, 150))) + (passage if i % 9 else other)
+             + "".join(rnd.choice("klmnop ") for _ in range(rnd.randint(0, 150)))) for i in range(1300)]
+    compare = repeated_text._compare
+
+    def watched(batches):
+        groups = Counter()
+
+        def seen():
+            for batch in batches:
+                groups.update(batch.column("anchor").to_pylist())
+                yield batch
+        yield from compare(seen())
+        assert max(groups.values(), default=0) <= 1000, "one task compares all surroundings of an anchor"
+
+    monkeypatch.setattr(repeated_text, "_compare", watched)
+    got = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).drop("kept").collect()
+    assert {(str(r.doc_id), *r[1:]) for r in got} == without_repeats(rows)
+
+
 def test_licences(spark, empty):
     notice = licences.NOTICES["bsd"][1]
     rows = [(1, "Released under the MIT License, CC-BY/NC."), (2, notice.upper()), (3, None), (4, "the mit"), (None, "")]
