@@ -10,6 +10,7 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -244,6 +245,22 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+def test_long_words_are_counted_in_one_pass(spark):
+    from sentencepiece import SentencePieceProcessor
+    path = tokenizer_file("piece_bpe_32k.model")
+    model, rnd = SentencePieceProcessor(model_file=path), random.Random(4)
+    text = "a word " + "".join(rnd.choice("中国人民是的在不了有abth") for _ in range(8000))
+    tracemalloc.start()
+    counts = token_counts.PrefixCounter(path).prefix_counts(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+    assert all(counts[i] == len(model.encode(text[:i])) for i in [*range(0, len(text), 501), len(text)])
+    row = token_counts.count_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).first()
+    assert row.n_tokens == counts[-1] and row.over_limit
+    assert row.fitting_chars == max(i for i, count in enumerate(counts) if count <= 4096)
+
+
 def test_quality_counts_and_outliers(spark, docs, empty):
     for row in quality_rules.measure(docs).collect():
         words = WORD.findall(row.text or "")
