@@ -9,7 +9,6 @@ pieces by their rank among those of equal length.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,24 +24,27 @@ END_OF_DOCUMENT = 0
 #: Rows of one length that are ranked by one task, about.
 RANKED_TOGETHER = 1_000_000
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """A row for each piece of each document: its place in the document, length and checksum of ids."""
+    """A row for each piece of each document: its place in the document, length and token ids."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, kept = [], []
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), byte_tokenizer(tokenizer_path).encode_all(texts)):
-                ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
-                rows += [(doc_id, at, len(part := ids[at:at + capacity]), zlib.crc32(part.tobytes()), len(ids))
-                         for at in range(0, len(ids), capacity)]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns],
-                                             ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                kept += [ids, [END_OF_DOCUMENT]]
+                size = len(ids) + 1
+                rows += [(doc_id, at, min(capacity, size - at), size) for at in range(0, size, capacity)]
+            doc_ids, starts, lengths, sizes = (pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 4))
+            ends = np.cumsum([0, *lengths.to_numpy()]).astype(np.int32)
+            tokens = np.concatenate(kept).astype(np.int32) if kept else np.empty(0, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, starts, lengths, pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)), sizes],
+                ["doc_id", "start", "length", "ids", "doc_tokens"])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(pieces, PIECES)
 
@@ -77,8 +79,9 @@ def plan_packs(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tupl
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """The pieces of ``docs (doc_id, text)`` with the ``sequence_id`` and ``offset`` each is put at.
+    """The pieces of ``docs (doc_id, text)`` with their ``ids`` and the ``sequence_id`` and ``offset`` each is put at.
 
+    The ids of a sequence's pieces, by offset, are the training sequence.
     A null or empty text is one piece with the ending id.  Rows with a null or
     a repeated doc_id are packed like any others.  An empty table gives an
     empty one.
@@ -96,11 +99,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     begins = (dealt.groupBy("length", "_bucket").count()
               .select("length", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
-    order = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")
+    order = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start", "ids", "doc_tokens")
     ranked = (dealt.withColumn("_rank", F.row_number().over(order) - 1).join(begins, ["length", "_bucket"])
               .withColumn("_rank", F.col("_rank") + F.col("_before")))
     # The plan has a few rows for each possible length.
     placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"])
                          & F.col("_rank").between(F.col("first_rank"), F.col("last_rank"))).drop(plan["length"])
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
+    return placed.select("doc_id", "start", "length", "ids", "doc_tokens",
                          (F.col("first_sequence") + F.col("_rank") - F.col("first_rank")).alias("sequence_id"), "offset")

@@ -8,7 +8,11 @@ that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +49,19 @@ def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents, tokenized and packed into sequences of 1024."""
-    return packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    """All documents, tokenized and packed into sequences of 1024, with a checksum for the ids of each piece."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            tokens, ends = ids.flatten().to_numpy().astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
+            sums = pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", sums)
+
+    packed = packing.pack_documents(read_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packed.mapInArrow(summed, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+                                     "sequence_id long, offset long")
 
 
 def surrogate_texts(spark: SparkSession, source_dir: str) -> DataFrame:

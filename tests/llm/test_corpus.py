@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pulseboard.llm.byte_tokens import byte_tokenizer
 from pulseboard.llm import (licences, packing, quality_rules, repeated_text, similarity_join, source_mix, surrogates,
                             token_counts, toxicity, vector_search)
-from pulseboard.llm.queries import tokenizer_file
+from pulseboard.llm.queries import packed_documents, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies string"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -107,7 +107,7 @@ def test_packing_places_every_token_once(docs, empty):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         for row in (r for r in rows if r.doc_id == doc_id):
             assert row.doc_tokens == len(ids)
-            assert row.ids_crc32 == zlib.crc32(ids[row.start:row.start + row.length].tobytes())
+            assert row.ids == ids[row.start:row.start + row.length].tolist()
     filled: dict[int, int] = {}
     for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert row.offset == filled.get(row.sequence_id, 0)
@@ -116,6 +116,13 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_documents_have_checksums_of_their_ids(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    sums = Counter(zlib.crc32(np.array(row.ids, dtype="<u4").tobytes())
+                   for row in packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json")).collect())
+    assert Counter(row.ids_crc32 for row in packed_documents(spark, scratch_dir).collect()) == sums
+
+
 def test_byte_tokens_equal_the_library():
     from tokenizers import Tokenizer
     path = tokenizer_file("byte_bpe_50k.json")
