@@ -1,9 +1,9 @@
 """Licence notices in texts, by rare words at matching positions.
 
-Known notices are indexed by word and position.  Of each text the licence
-words that the fewest texts of the corpus hold are looked up; a notice is
-found where enough of them stand at the same distance from their places in it,
-and its mandatory phrase confirms it.
+Known notices are indexed by word and position.  For each notice whose
+mandatory phrase a text has, those of its words are looked up that the fewest
+texts of the corpus hold; it is found where enough of them stand at the same
+distance from their places in it.
 """
 
 from __future__ import annotations
@@ -34,9 +34,16 @@ NOTICES = {
     "cc-by-sa": ("attribution sharealike", "licensed under a creative commons attribution sharealike 4 0 "
                                            "international license"),
 }
+#: Usual headers of source files, with "or any later version" and without.
+HEADERS = [(f"gpl-{version}", f"gnu general public license as published by the free software foundation {which}",
+            "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+            f"general public license as published by the free software foundation {which}")
+           for version in (2, 3) for which in (f"either version {version} of the license",
+                                               f"version {version} of the license")]
+TEMPLATES = [*[(label, *notice) for label, notice in NOTICES.items()], *HEADERS]
 #: Words too common in any prose to find a notice by.
 COMMON = set("a and any are as at be by for from in is it not of on or that the this to use with you may 0 2 3 4 v".split())
-#: Rarest licence words of a text that are looked up, and those that must stand in place.
+#: Rarest words of a notice that are looked up in a text, and those that must stand in place.
 LOOKED_UP = 8
 IN_PLACE = 3
 
@@ -49,7 +56,7 @@ def _words(text: Column) -> Column:
 
 
 def index_words() -> list[str]:
-    return sorted({word for _, notice in NOTICES.values() for word in notice.split()} - COMMON)
+    return sorted({word for *_, notice in TEMPLATES for word in notice.split()} - COMMON)
 
 
 def by_rarity(docs: DataFrame) -> list[str]:
@@ -75,11 +82,13 @@ def _starts(phrase: str) -> Column:
                   F.filter(F.sequence(F.lit(0), F.size("_words") - 1), stands)).otherwise(F.array().cast("array<int>"))
 
 
-def _in_place(notice: str) -> Column:
+def _in_place(notice: str, looked_up: Column) -> Column:
     """The most looked-up words that agree on where the notice begins."""
     postings = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(i).alias("at"))
                          for i, word in enumerate(notice.split()) if word not in COMMON])
-    votes = F.sort_array(F.flatten(F.transform("_places", lambda place: F.transform(
+    places = F.filter(F.transform("_words", lambda word, i: F.struct(word.alias("word"), i.alias("at"))),
+                      lambda place: F.array_contains(looked_up, place["word"]))
+    votes = F.sort_array(F.flatten(F.transform(places, lambda place: F.transform(
         F.filter(postings, lambda posting: posting["word"] == place["word"]),
         lambda posting: place["at"] - posting["at"]))))
     return F.aggregate(votes, F.struct(F.lit(-2**30).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("best")),
@@ -101,25 +110,26 @@ def find_licences(docs: DataFrame) -> DataFrame:
     """
     rarest = by_rarity(docs)
     out = docs.select("doc_id", _words(F.col("text")).alias("_words"))
-    out = out.withColumns({
-        "_plain": F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" ")),
-        "_rare": F.slice(F.array_intersect(F.array(*map(F.lit, rarest)), F.col("_words")), 1, LOOKED_UP)})
+    out = out.withColumn("_plain", F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" ")))
+
+    def rare(notice: str) -> Column:
+        own = [F.lit(word) for word in rarest if word in notice.split()]
+        return F.slice(F.array_intersect(F.array(*own), F.col("_words")), 1, LOOKED_UP)
+
     out = out.withColumns({f"_{label}": _starts(phrase) for phrase, label in PHRASES.items()} | {
-        "_places": F.when(F.size("_rare") >= IN_PLACE, F.filter(
-            F.transform("_words", lambda word, i: F.struct(word.alias("word"), i.alias("at"))),
-            lambda place: F.array_contains("_rare", place["word"])))})
-    out = out.withColumns({f"_notice_{label}": F.when(
-        F.col("_plain").contains(f" {phrase} ") & F.col("_places").isNotNull(), _in_place(notice)).otherwise(0)
-        for label, (phrase, notice) in NOTICES.items()})
+        f"_rare_{i}": F.when(F.col("_plain").contains(f" {phrase} "), rare(notice))
+        for i, (_, phrase, notice) in enumerate(TEMPLATES)})
+    out = out.withColumns({f"_notice_{i}": F.when(F.size(f"_rare_{i}") >= IN_PLACE, _in_place(
+        notice, F.col(f"_rare_{i}"))).otherwise(0) for i, (*_, notice) in enumerate(TEMPLATES)})
     places = F.concat(*[F.col(f"_{label}") for label in PHRASES.values()])
     base = [F.when(F.size(f"_{label}") > 0, label) for label in PHRASES.values()]
-    more = [F.when(F.col(f"_notice_{label}") >= IN_PLACE, label) for label in NOTICES]
+    more = [F.when(F.col(f"_notice_{i}") >= IN_PLACE, label) for i, (label, *_) in enumerate(TEMPLATES)]
 
     def joined(labels: list[Column]) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
 
-    best = F.greatest(*[F.when(F.col(f"_notice_{label}") >= IN_PLACE, F.col(f"_notice_{label}")).otherwise(0)
-                        for label in NOTICES])
+    best = F.greatest(*[F.when(F.col(f"_notice_{i}") >= IN_PLACE, F.col(f"_notice_{i}")).otherwise(0)
+                        for i in range(len(TEMPLATES))])
     return out.withColumn("_all", places).select(
         "doc_id", F.size("_words").cast("long").alias("n_words"), F.size("_all").cast("long").alias("n_base"),
         F.array_min("_all").cast("long").alias("first_word"), F.array_max("_all").cast("long").alias("last_word"),

@@ -222,6 +222,16 @@ def test_licences(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_notices_are_found_beside_others(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+              "General Public License as published by\n# the Free Software Foundation, either version {} of the License, "
+              "or\n# (at your option) any later version.")
+    three = "\n\n".join(licences.NOTICES[label][1] for label in ("mit", "bsd", "apache-2"))
+    rows = [(1, three), (2, header.format(3)), (3, header.format(2)), (4, header.format(3).replace("GNU", "GNU Lesser"))]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {1: "apache-2,bsd,mit", 2: "gpl-3", 3: "gpl-2", 4: ""}
+
+
 def test_nearest_vectors(spark):
     rnd = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rnd.normal(size=6)]) for i in range(600)]
