@@ -6,6 +6,8 @@ form of address, its script and an ending of the same gender.  A surrogate
 depends only on the key and the value, however that is written, so the same
 person keeps one surrogate over the whole corpus.  Values that would share a
 surrogate, or get one that occurs in the corpus, are found and moved on.
+Persons are known by a form of address; where their names stand without one
+elsewhere in the same text, they get the same surrogates.
 """
 
 from __future__ import annotations
@@ -17,15 +19,21 @@ from pyspark.sql import functions as F
 
 from pulseboard.sources.storage import ensure_lineage_checkpoints
 
-MALE = "Mr|Herr|Monsieur|Señor|Signor|господин"
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Signora|госпожа"
+MALE = "Mr|Herr|Monsieur|Señor|Signor|Sr|Sir|господин"
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Signora|Sra|Mme|Mlle|Dra|госпожа"
+#: Forms of address for anyone.
+ANYONE = "Dr|Prof|Professor|Doctor|Mx|доктор|профессор"
+TITLES = rf"(?:\b(?:{MALE}|{FEMALE}|{ANYONE})\b\.? )++"
+NAME = r"\p{Lu}\p{Ll}+"
+#: Words that may be names, as many as follow each other.
+MENTION = rf"(?<!\p{{L}}){NAME}(?!\p{{L}})(?: {NAME}(?!\p{{L}}))*+"
 EMAIL = r"[A-Za-z0-9_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 SECRET = r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk-[\w-]{20,}|xox[abp]-[\w-]{10,})\b"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}\b"
 NUMBER = r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b|\b\d{3}-\d{2}-\d{4}\b|\b\d{3}-\d{3}-\d{4}\b"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
-PERSON = rf"\b(?:{MALE}|{FEMALE})\b\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+PERSON = rf"{TITLES}{NAME}(?: {NAME})?"
 #: None of them begins inside a word.
 PERSONAL = "(?<![A-Za-z0-9])(?:" + "|".join([EMAIL, SECRET, ADDRESS, PHONE, ACCOUNT, NUMBER, PERSON]) + ")"
 
@@ -54,6 +62,11 @@ def _identity(value: Column) -> Column:
         .when(kind == "account", F.replace(value, F.lit(" "), F.lit(""))).otherwise(F.lower(value))))
 
 
+def _names(person: Column) -> Column:
+    """The words of a person's name, without forms of address."""
+    return F.split(F.regexp_replace(person, f"^{TITLES}", ""), " ")
+
+
 def _nibble(stream: Column, at: int) -> Column:
     return F.conv(F.substring(stream, at, 1), 16, 10).cast("int")
 
@@ -99,11 +112,11 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         return F.sha2(F.concat_ws("|", F.lit(key), of, attempt.cast("string")), 256)
 
     def person(own: Column) -> Column:
-        words = F.split(value, " ")
-        female = value.rlike(rf"^(?:{FEMALE})\b")
-        given = F.when(F.size(words) > 2, _bound(stream(F.lower(F.get(words, F.lit(1)))),
+        words, title = _names(value), F.regexp_extract(value, f"^{TITLES}", 0)
+        female = title.rlike(rf"\b(?:{FEMALE})\b")
+        given = F.when(F.size(words) > 1, _bound(stream(F.lower(F.get(words, F.lit(0)))),
                                                  lambda other: _name(other, value, female, F.lit(0))))
-        return F.concat_ws(" ", F.get(words, F.lit(0)), given, _name(own, value, F.lit(False), attempt))
+        return F.concat(title, F.concat_ws(" ", given, _name(own, value, F.lit(False), attempt)))
 
     def by_kind(own: Column) -> Column:
         octets = [(_nibble(own, i) * 16 + _nibble(own, i + 1)).cast("string") for i in (1, 3, 5)]
@@ -143,6 +156,8 @@ def settle_collisions(values: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs (text, ...)`` with surrogates in ``text`` and the count ``n_replaced``.
 
+    The count includes names without a form of address, a full name as one.
+
     Other columns and texts without personal data stay as they are; a null text
     stays null with a count of 0.  Equal texts get equal surrogates.
     """
@@ -166,9 +181,29 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def replaced(value: Column) -> Column:
         return surrogate(value, key, F.coalesce(F.element_at(attempts, _identity(value)), F.lit(0)))
 
+    def renamed(mention: Column) -> Column:
+        return F.array_join(F.transform(F.split(mention, " "), lambda word: F.coalesce(
+            F.get("_new_names", (F.array_position("_names", word) - 1).cast("int")), word)), " ")
+
+    def without_names(plain: Column) -> Column:
+        return F.array_join(F.flatten(F.zip_with(
+            F.split(plain, MENTION), F.regexp_extract_all(plain, F.lit(MENTION), F.lit(0)),
+            lambda other, mention: F.array(other, F.coalesce(renamed(mention), F.lit(""))))), "")
+
     docs = docs.withColumn("_found", _found())
-    between = F.split(F.col("text"), PERSONAL)
-    text = F.array_join(F.flatten(F.zip_with(between, F.transform("_found", replaced), lambda plain, new: F.array(
+    docs = docs.withColumn("_new", F.transform("_found", replaced)).withColumn("_between", F.split("text", PERSONAL))
+    persons = F.filter(F.arrays_zip("_found", "_new"), lambda pair: pair["_found"].rlike(f"^(?:{PERSON})$"))
+    docs = docs.withColumn("_persons", F.when(F.size("_found") > 0, persons))
+    docs = docs.withColumns({
+        "_names": F.flatten(F.transform("_persons", lambda pair: _names(pair["_found"]))),
+        "_new_names": F.flatten(F.transform("_persons", lambda pair: _names(pair["_new"])))})
+    named = F.size("_new_names") > 0
+    mentions = F.flatten(F.transform("_between", lambda plain: F.regexp_extract_all(plain, F.lit(MENTION), F.lit(0))))
+    n_mentions = F.when(named, F.size(F.filter(mentions, lambda mention: F.arrays_overlap(
+        F.split(mention, " "), "_names")))).otherwise(0)
+    between = F.when(named, F.transform("_between", without_names)).otherwise(F.col("_between"))
+    text = F.array_join(F.flatten(F.zip_with(between, "_new", lambda plain, new: F.array(
         plain, F.coalesce(new, F.lit(""))))), "")
-    return (docs.withColumn("n_replaced", F.coalesce(F.greatest(F.size("_found"), F.lit(0)), F.lit(0)))
-            .withColumn("text", F.when(F.size("_found") > 0, text).otherwise(F.col("text"))).drop("_found", "_attempts"))
+    return (docs.withColumn("n_replaced", F.when(F.size("_found") > 0, F.size("_found") + n_mentions).otherwise(0))
+            .withColumn("text", F.when(F.size("_found") > 0, text).otherwise(F.col("text")))
+            .drop("_found", "_new", "_between", "_persons", "_names", "_new_names", "_attempts"))

@@ -148,6 +148,17 @@ def test_surrogates_keep_kind_identity_and_the_rest(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_later_mentions_of_a_person_get_the_same_surrogates(spark):
+    rows = [("Mrs. Jane Roe came. Jane Roe spoke; Roe's talk, said Jane, was Good.",), ("Prof. Dr. Max Doe and Dr Poe. Doe left.",),
+            ("Roe is a place here.",)]  # made up
+    got = surrogates.replace_personal_data(spark.createDataFrame(rows, "text string"), "key").collect()
+    given, name = re.match(r"Mrs\. (\w+) (\w+) came", got[0].text).groups()
+    assert got[0].text == f"Mrs. {given} {name} came. {given} {name} spoke; {name}'s talk, said {given}, was Good."
+    doe = re.fullmatch(r"Prof\. Dr\. (\w+) (\w+) and Dr (\w+)\. (\w+) left\.", got[1].text)
+    assert doe[2] == doe[4] and not {"Max", "Doe", "Poe"} & set(doe.groups())
+    assert got[2].text == rows[2][0] and [r.n_replaced for r in got] == [4, 3, 0]
+
+
 def test_surrogates_never_meet(spark):
     values = spark.range(12000).select(F.concat_ws(".", F.lit("93"), F.lit("7"), (F.col("id") / 256).cast("int"),
                                                    F.col("id") % 256).alias("text"))
