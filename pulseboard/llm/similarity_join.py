@@ -93,9 +93,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(set_key(shingles))
             sketches.append(sketch(shingles))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+            [batch.column("doc_id"), batch.column("text_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
              pa.array(sketches, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_id", "sketch"])
+            ["doc_id", "text_id", "n_shingles", "set_id", "sketch"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +149,10 @@ def _may_link(size: Column, other_size: Column, bits: Column, other_bits: Column
             & ((100 + THRESHOLD_PERCENT) * differing <= (100 - THRESHOLD_PERCENT) * (size + other_size)))
 
 
+def _text_id() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs (doc_id, text)``.
 
@@ -164,11 +168,17 @@ def link_similar(docs: DataFrame) -> DataFrame:
     joined by then, so a large group of near copies costs about one comparison
     for each member, and no link between components is lost.
     """
+    return _link(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def _link(docs: DataFrame) -> DataFrame:
+    """The same with ``text_id`` and ``component``, which tell rows apart that share a doc_id."""
     ensure_lineage_checkpoints(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch array<long>").checkpoint()
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       _text_id().alias("text_id"))
+    sets = docs.mapInArrow(_describe, "doc_id long, text_id long, n_shingles long, set_id long, sketch array<long>").checkpoint()
     known = sets.where("set_id <> 0 and doc_id is not null")
-    owners = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    owners = known.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("_one")).select("set_id", "_one.*")
     sketches = known.groupBy("set_id").agg(F.first("sketch").alias("sketch"))
 
     rows = docs.where("doc_id is not null").select("text").mapInArrow(_sign, "signature long, set_id long, size int")
@@ -179,7 +189,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
               .withColumn("rank", F.row_number().over(by_signature.orderBy("set_id")) - 1).checkpoint())
 
     involved = groups.select("set_id").distinct().join(owners, "set_id")
-    texts = (docs.join(involved, "doc_id").groupBy("set_id").agg(F.min("text").alias("text")).checkpoint()
+    texts = (docs.join(involved, ["doc_id", "text_id"]).groupBy("set_id").agg(F.min("text").alias("text")).checkpoint()
              if groups.limit(1).count() else None)
     links, labels = None, None
     for low, high in PIVOT_ROUNDS if texts is not None else ():
@@ -201,14 +211,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
         labels = connected_components(links)
 
     if labels is None:
-        nodes = owners.select("set_id", F.col("doc_id").alias("component_id"))
+        nodes = owners.select("set_id", F.col("set_id").alias("component"), F.col("doc_id").alias("component_id"))
     else:
         nodes = owners.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
         smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        nodes = nodes.join(smallest, "component").select("set_id", "component_id")
+        nodes = nodes.join(smallest, "component").select("set_id", "component", "component_id")
     return (sets.join(nodes, "set_id", "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "text_id", "n_shingles", "component",
                     F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component_id", "doc_id"))
                     .alias("component_id")))
 
@@ -216,9 +226,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near copies: each component keeps its smallest doc_id.
 
-    Of repeated rows with that doc_id one stays.  Rows without a doc_id stay.
+    Of repeated rows with that doc_id one stays for each component.  Rows
+    without a doc_id stay.
     All columns are returned unchanged.
     """
-    kept = (link_similar(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct())
-    stays = docs.where("doc_id is not null").join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
-    return stays.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    kept = (_link(docs).where("doc_id = component_id").groupBy("doc_id", "component")
+            .agg(F.min("text_id").alias("_text_id")).select(F.col("doc_id").alias("_kept"), "_text_id"))
+    named = docs.where("doc_id is not null").withColumn("_text", _text_id())
+    stays = named.join(kept, (named["doc_id"] == kept["_kept"]) & (named["_text"] == kept["_text_id"]), "left_semi")
+    return stays.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.where("doc_id is null"))

@@ -73,6 +73,14 @@ def test_similar_documents(docs, empty):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = [(1, one), (1, two), (2, one + " more"), (3, two + " more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in similarity_join.link_similar(table).collect()} == {1}
+    assert sorted(tuple(r) for r in similarity_join.keep_one_of_each_group(table).collect()) == sorted(rows[:2])
+
+
 def test_signatures_meet_for_every_similar_pair():
     rnd = np.random.default_rng(1)
     for size in [*range(4, 40), 100, 333]:
