@@ -56,10 +56,10 @@ class ClusterTree:
         self.leaves += 1
         return node
 
-    def visit(self, vector: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves, best bin first."""
+    def visit(self, vector: np.ndarray, count: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``count`` leaves, best bin first, and more until they have ``least`` of the vectors ``held``."""
         queue, found = [(-1.0, 0)], []
-        while queue and len(found) < count:
+        while queue and (len(found) < count or held and sum(held.get(leaf, 0) for leaf in found) < least):
             node = self.nodes[heapq.heappop(queue)[1]]
             if isinstance(node, int):
                 found.append(node)
@@ -143,12 +143,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, wanted: int = 5)
         for batch in batches:
             yield batch.assign(leaf=_leaves(shared.value, batch["vector"]) if len(batch) else 0)
 
+    placed = distinct.select("set", "vector").mapInPandas(place, "set long, vector array<double>, leaf int")
+    # A count for each leaf of the tree, which a sample of fixed size bounds.
+    held = {row["leaf"]: row["count"] for row in placed.groupBy("leaf").count().collect()}
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = [shared.value.visit(x, visits) for x in _unit(batch["vector"])] if len(batch) else []
+            paths = [shared.value.visit(x, visits, held, wanted + 1) for x in _unit(batch["vector"])] if len(batch) else []
             yield batch.assign(leaf=pd.Series(paths, index=batch.index, dtype=object)).explode("leaf").astype({"leaf": int})
 
-    placed = distinct.select("set", "vector").mapInPandas(place, "set long, vector array<double>, leaf int")
     asked = distinct.where("asks").select(F.col("set").alias("query"), "vector").mapInPandas(
         route, "query long, vector array<double>, leaf int")
     blocks = max(1, total // (max(tree.leaves, 1) * BLOCK)) * 4

@@ -267,6 +267,13 @@ def test_nearest_vectors(spark):
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_leaves_are_visited_until_they_hold_enough():
+    points = np.random.default_rng(5).normal(size=(1500, 3))
+    tree = vector_search.ClusterTree(points / np.linalg.norm(points, axis=1, keepdims=True))
+    held = dict.fromkeys(range(tree.leaves), 2)
+    assert [len(tree.visit(points[0], count, held, 6)) for count in (1, 3, 4)] == [3, 3, 4]
+
+
 def test_token_counts_equal_the_library(docs, empty):
     from sentencepiece import SentencePieceProcessor
     path = tokenizer_file("piece_bpe_32k.model")
