@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm import (licences, packing, quality_rules, repeated_text, similarity_join, source_mix,
-                            surrogates, token_counts, toxicity, vector_search)
+from pulseboard.llm import (filter_audit, hard_negatives, licences, packing, quality_rules, repeated_text,
+                            similarity_join, source_mix, surrogates, text_tree, token_counts, toxicity, vector_search)
 from pulseboard.sources.storage import ensure_lineage_checkpoints
 
 #: Key of the surrogates; set the configuration value ``pulseboard.surrogate.key`` to a secret of your own.
@@ -101,3 +101,21 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality_rules.judge(measured, quality_rules.robust_estimates(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")
+
+
+def fingerprinted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of all documents, each compared with an edited version and with the next document."""
+    return text_tree.compare_with_edits(read_table(spark, source_dir, "documents"))
+
+
+def audited_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order."""
+    return filter_audit.audit_filters(read_table(spark, source_dir, "documents"),
+                                      read_table(spark, source_dir, "labels"))
+
+
+def hard_negatives_of_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh has a shifted label, as noisy labels do."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0,
+                                              label)
