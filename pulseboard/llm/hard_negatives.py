@@ -21,7 +21,7 @@ SCALE = 256
 #: Greatest size of a scaled component; rows beyond it take no part, as their scores might not fit 64 bits.
 LARGEST = 2**24
 #: Vector components that a task holds of either side.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 #: Scores that are reconstructed at once.
 SLICE = 4_000_000
 #: A negative scores from 30 to 90 percent of the positive.
