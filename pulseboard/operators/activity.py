@@ -61,7 +61,7 @@ def day_kpis(feed: DataFrame, day) -> DataFrame:
             .select(F.lit(day).cast("date").alias("report_date"), "dau", "views", "likes", "ctr"))
 
 
-def _periods(date_col) -> F.Column:
+def periods(date_col) -> F.Column:
     return F.array(
         F.struct(F.lit("day").alias("grain"), date_col.alias("period_start")),
         F.struct(F.lit("week").alias("grain"), F.trunc(date_col, "week").alias("period_start")),
@@ -76,7 +76,7 @@ def active_users(feed: DataFrame) -> DataFrame:
     grains share, and only then fanned out to the three periods.
     """
     user_days = feed.select("user_id", event_date("time").alias("d")).distinct()
-    return (user_days.select("user_id", F.inline(_periods(F.col("d"))))
+    return (user_days.select("user_id", F.inline(periods(F.col("d"))))
             .groupBy("grain", "period_start")
             .agg(F.count_distinct("user_id").alias("users")))
 
@@ -90,7 +90,7 @@ def active_users_approx(feed: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """
     days = (feed.groupBy(event_date("time").alias("d"))
             .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch")))
-    return (days.select("sketch", F.inline(_periods(F.col("d"))))
+    return (days.select("sketch", F.inline(periods(F.col("d"))))
             .groupBy("grain", "period_start")
             .agg(F.hll_union_agg("sketch", True).alias("sketch"))
             .select("grain", "period_start",

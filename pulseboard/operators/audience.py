@@ -28,7 +28,7 @@ def audience_flow(feed: DataFrame) -> DataFrame:
               .when(F.col("prev") == F.date_sub("week", 7), "retained")
               .otherwise("returned"))
     active = tagged.select(F.col("week").alias("week_start"), status.alias("status"), "user_id")
-    last_week = weeks.select(F.max("week")).scalar()
+    last_week = feed.select(F.trunc(F.to_date(F.max("time")), "week")).scalar()
     gone = (tagged.where((F.col("next").isNull() | (F.col("next") != F.date_add("week", 7)))
                          & (F.date_add("week", 7) <= last_week))
             .select(F.date_add("week", 7).alias("week_start"), F.lit("gone").alias("status"), "user_id"))
@@ -63,17 +63,21 @@ def messenger_kpis(messages: DataFrame) -> DataFrame:
 def stickiness(feed: DataFrame, window_days: int = 30) -> DataFrame:
     """Per day with feed rows: DAU, users active in the trailing ``window_days`` days, and DAU / MAU.
 
-    Each distinct user-day is copied to the ``window_days`` days whose
-    trailing window it falls in, so the trailing distinct count is an
-    ordinary grouped distinct count.
+    A user-day keeps its user in the trailing count for ``window_days`` days.
+    What it adds to the days that the user's previous one covers is a first day
+    (+1) and a day after the last (-1); their running sum over the calendar is
+    the trailing count, with two rows for each user-day however long the window.
     """
     user_days = feed.select("user_id", event_date("time").alias("d")).distinct()
-    days = user_days.select("d").distinct()
-    spread = user_days.select("user_id", F.explode(
-        F.sequence("d", F.date_add("d", window_days - 1))).alias("date"))
-    mau = spread.groupBy("date").agg(F.count_distinct("user_id").alias("mau"))
-    dau = user_days.groupBy(F.col("d").alias("date")).agg(F.count("*").alias("dau"))
-    return (dau.join(days.select(F.col("d").alias("date")), "date", "left_semi").join(mau, "date")
+    previous = F.lag("d").over(Window.partitionBy("user_id").orderBy("d"))
+    added = user_days.withColumn("from", F.greatest("d", F.date_add(previous, window_days)))
+    changes = [(F.col("d"), 1, 0), (F.col("from"), 0, 1), (F.date_add("d", window_days), 0, -1)]
+    steps = added.select(F.inline(F.array(*(
+        F.struct(date.alias("date"), F.lit(active).alias("active"), F.lit(step).alias("step"))
+        for date, active, step in changes))))
+    # One row for each day from here on.
+    days = steps.groupBy("date").agg(F.sum("active").alias("dau"), F.sum("step").alias("step"))
+    return (days.withColumn("mau", F.sum("step").over(Window.orderBy("date"))).where(F.col("dau") > 0)
             .withColumn("stickiness", ratio("dau", "mau")).select("date", "dau", "mau", "stickiness"))
 
 

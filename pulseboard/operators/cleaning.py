@@ -21,22 +21,26 @@ TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 INT_PATTERN = r"^-?[0-9]+\z"
 
 
+def has_valid_action() -> Column:
+    """Whether a feed row's action, trimmed and lower-cased, is 'view' or 'like'."""
+    return F.coalesce(action_of("action").isin(*VALID_ACTIONS), F.lit(False))
+
+
+def has_receiver() -> Column:
+    return F.col("receiver_id").isNotNull()
+
+
 def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, rejected) feed rows.
 
-    Identical rows (all eleven columns, NULLs equal) are kept once.  A row is
-    clean when its action, trimmed and lower-cased, is 'view' or 'like'; that
-    normalised value replaces the action and ``event_date`` is added.  Other
-    columns are copied unchanged.  Rejected rows keep their raw columns and a
-    ``reason``.
+    A row is clean when its action is valid; the action is then written in its
+    plain form, and rows that are identical in all eleven columns after that
+    (NULLs equal) are kept once.  Other columns are copied unchanged and
+    ``event_date`` is added.  Rejected rows keep their raw columns and a ``reason``.
     """
-    rows = feed.select(*schemas.FEED_ACTIONS.fieldNames())
-    norm = action_of("action")
-    valid = F.coalesce(norm.isin(*VALID_ACTIONS), F.lit(False))
-    # Validity depends on the row alone, so splitting before de-duplicating
-    # gives the same rows; the large shuffle then carries valid rows only
-    # and the rejected side de-duplicates its few rows on its own.
-    clean = (rows.where(valid).dropDuplicates().withColumn("action", norm)
+    rows, valid = feed.select(*schemas.FEED_ACTIONS.fieldNames()), has_valid_action()
+    # Validity depends on the row alone, so the large shuffle carries valid rows only.
+    clean = (rows.where(valid).withColumn("action", action_of("action")).dropDuplicates()
              .withColumn("event_date", event_date("time")))
     rejected = (rows.where(~valid).dropDuplicates()
                 .withColumn("reason", F.when(F.col("action").isNull(), "null_action").otherwise("unknown_action"))
@@ -47,9 +51,8 @@ def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_message_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, rejected) message rows: distinct rows, rejected when no recipient is named."""
     rows = messages.select(*schemas.MESSAGE_ACTIONS.fieldNames())
-    clean = rows.where(F.col("receiver_id").isNotNull()).dropDuplicates().withColumn("event_date", event_date("time"))
-    rejected = (rows.where(F.col("receiver_id").isNull()).dropDuplicates()
-                .withColumn("reason", F.lit("null_receiver"))
+    clean = rows.where(has_receiver()).dropDuplicates().withColumn("event_date", event_date("time"))
+    rejected = (rows.where(~has_receiver()).dropDuplicates().withColumn("reason", F.lit("null_receiver"))
                 .withColumn("event_date", event_date("time")))
     return clean, rejected
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pulseboard.functions.columns import count_likes, count_views, event_date, ratio
 from pulseboard.functions.hashing import hash_bucket
+from pulseboard.functions.stats import chi_square_tail
+from pulseboard.operators.activity import first_source
 from pulseboard.operators.ranking import order_statistics
 from pulseboard.operators.sizing import broadcast_if_small
 
@@ -164,3 +166,38 @@ def bucket_metrics(users: DataFrame, n: int = 50, level: float = 0.9,
     bound = None if experiments_bound is None else experiments_bound * 2 * n
     quant = order_statistics(tagged, keys, "ctr", wanted, keys_bound=bound).select(*keys, F.col("value_at").alias("ctr_quantile"))
     return per_bucket.join(quant, keys, "left").drop("m")
+
+
+ATTRIBUTES = ["gender", "age", "os", "source"]
+
+
+def split_balance(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Chi-square tests of the size and the make-up of every experiment's two groups.
+
+    ``size`` tests that both groups have as many users; each attribute, that
+    its values are shared out alike.  A user's value is that of the earliest
+    row with one.  Users are reduced to counts by value before anything is compared.
+    """
+    users = (experiment_rows(feed, experiments).groupBy("experiment_id", "side", "user_id")
+             .agg(*(first_source(name).cast("string").alias(name) for name in ATTRIBUTES)))
+    taken = users.withColumn("size", F.lit("")).unpivot(
+        ["experiment_id", "side"], ["size", *ATTRIBUTES], "attribute", "value").where(F.col("value").isNotNull())
+    keys = ["experiment_id", "attribute"]
+    values = taken.groupBy(*keys, "value").agg(F.count_if(F.col("side") == "a").alias("a"),
+                                               F.count_if(F.col("side") == "b").alias("b"))
+    # sum (o - e)^2 / e over both groups and all values = n (sum a^2 / t / n_a + sum b^2 / t / n_b - 1), t = a + b.
+    squares = {side: F.sum(F.col(side) * F.col(side) / (F.col("a") + F.col("b"))) for side in "ab"}
+    totals = values.groupBy(*keys).agg(
+        F.sum("a").alias("n_a"), F.sum("b").alias("n_b"), F.count("*").alias("values"),
+        squares["a"].alias("square_a"), squares["b"].alias("square_b"))
+    rows = experiments.select("experiment_id", F.explode(F.array(*map(F.lit, ["size", *ATTRIBUTES]))).alias("attribute"))
+    n_a, n_b = (F.coalesce(name, F.lit(0)) for name in ("n_a", "n_b"))
+    is_size, n = F.col("attribute") == "size", F.col("n_a") + F.col("n_b")
+    spread = F.greatest(n * (F.col("square_a") / F.col("n_a") + F.col("square_b") / F.col("n_b") - 1), F.lit(0.0))
+    uneven = (F.col("n_a") - F.col("n_b")) * (F.col("n_a") - F.col("n_b")) / n
+    compared = (F.col("values") > 1) & (F.col("n_a") > 0) & (F.col("n_b") > 0)
+    return (rows.join(totals, keys, "left")
+            .withColumn("statistic", F.when(is_size, uneven).otherwise(F.when(compared, spread)))
+            .withColumn("df", F.when(is_size & (n > 0), 1).otherwise(F.col("values") - 1).cast("int"))
+            .select(*keys, n_a.alias("n_a"), n_b.alias("n_b"), "statistic", "df",
+                    chi_square_tail(F.col("statistic"), F.col("df")).alias("p_value")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import activity, audience, buckets, messages, retention
+from pulseboard.operators import activity, audience, buckets, messages, retention, sessions
 from pulseboard.sources.tables import read_feed_actions, read_message_actions
 
 
@@ -91,3 +91,13 @@ def run_weekly_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_ctr_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return audience.ctr_by_source(read_feed_actions(spark, source_dir))
+
+
+def run_retention_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do users from ads and from organic channels come back equally often?"""
+    return retention.compare_retention(read_feed_actions(spark, source_dir))
+
+
+def run_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits to the app across feed and messenger."""
+    return sessions.user_sessions(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators import anomaly, buckets
+from pulseboard.operators import anomaly, attribution, buckets
 from pulseboard.functions.columns import wall_clock_literal
 from pulseboard.plans.schedule import resolve_as_of
 from pulseboard.sources.sinks import write_outbox
@@ -86,3 +86,10 @@ def run_alert_backtest_filled(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_anomaly_bands_centered(spark: SparkSession, source_dir: str) -> DataFrame:
     return centered_bands(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))
+
+
+def run_alert_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The genders, ages and operating systems behind every past alert on views, likes or messages."""
+    ensure_lineage_checkpoints(spark)
+    counts = attribution.profile_buckets(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))
+    return attribution.alert_breakdown(counts.checkpoint())

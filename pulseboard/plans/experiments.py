@@ -6,11 +6,14 @@ is keyed by experiment_id, so adding experiments adds rows, not jobs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import experiments as ex
 from pulseboard.operators import histogram, resampling, significance
+from pulseboard.sources.storage import ensure_lineage_checkpoints
 from pulseboard.sources.tables import read_experiments, read_feed_actions
 
 EXPERIMENT_KEY = ["experiment_id"]
@@ -200,8 +203,8 @@ def run_bootstrap_difference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_resample_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    users, _ = experiment_users(spark, source_dir)
-    return resampling.resample_users(users).drop("side")
+    users, experiments = experiment_users(spark, source_dir)
+    return resampling.resample_users(users, experiments_bound=calendar_size(experiments)).drop("side")
 
 
 def run_poisson_bootstrap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,3 +243,33 @@ def run_bucket_ctr_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     per_bucket = _per_bucket(users, experiments, 50, None)
     return histogram.histogram(per_bucket, "bucket_ctr", EXPERIMENT_KEY, "exp_group",
                                keys_bound=calendar_size(experiments), count_name="buckets")
+
+
+def run_bootstrap_difference_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Differences between the groups' replicate CTRs of the Poisson bootstrap, in bins per experiment."""
+    users, experiments = experiment_users(spark, source_dir)
+    differences = resampling.replicate_differences(resampling.poisson_bootstrap(users)).withColumn("pair", F.lit("a - b"))
+    return histogram.histogram(differences, "diff", EXPERIMENT_KEY, "pair", keys_bound=calendar_size(experiments),
+                               count_name="replicates").drop("pair")
+
+
+def run_ab_distribution_plots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smoothed, resampled and bucket-quantile CTR of both groups, on bins shared within each experiment and plot."""
+    ensure_lineage_checkpoints(spark)
+    users, experiments = experiment_users(spark, source_dir)
+    users, bound = users.checkpoint(), calendar_size(experiments)
+    plots = {"smoothed": (ex.smoothed_ctr(users), "smoothed_ctr"),
+             "resampled": (resampling.resample_users(users, experiments_bound=bound), "ctr"),
+             "quantile": (ex.bucket_metrics(users, experiments_bound=bound), "ctr_quantile")}
+    values = reduce(DataFrame.unionByName, (
+        rows.select("experiment_id", F.lit(plot).alias("plot"), "exp_group", F.col(value).alias("ctr"))
+        for plot, (rows, value) in plots.items()))
+    groups = experiments.select("experiment_id", F.explode(F.array_distinct(F.array("group_a", "group_b"))).alias("exp_group"))
+    return histogram.histogram(values, "ctr", ["experiment_id", "plot"], "exp_group",
+                               groups.withColumn("plot", F.explode(F.array(*map(F.lit, plots)))),
+                               keys_bound=bound * len(plots), count_name="n_values")
+
+
+def run_split_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Does the experiment split ignore who the users are?"""
+    return ex.split_balance(*_inputs(spark, source_dir))

@@ -35,17 +35,3 @@ def read_feed_dumps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_experiments(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_log(spark, source_dir, "experiments", schemas.EXPERIMENTS)
-
-
-def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Tab-separated text with a header line; ``\\N`` is read as NULL.
-
-    Give ``schema`` in production; without it the types are inferred, which
-    costs an extra pass over the files.
-    """
-    reader = spark.read.option("sep", "\t").option("header", True).option("nullValue", "\\N").option("quote", "")
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)

@@ -35,11 +35,15 @@ def event_time(col: str = "time") -> Column:
     """The wall-clock ``timestamp_ntz`` as an instant with the same UTC rendering.
 
     Watermarks need an instant; quarter-hour windows of this instant fall on
-    the wall-clock quarter hours whatever the session time zone.
+    the wall-clock quarter hours.  It is counted up from the date and the parts of
+    the time, so no time zone, and no clock change in one, can shift it.
     """
-    return F.to_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())
+    minutes = (F.unix_date(F.to_date(col)) * 24 + F.hour(col)) * 60 + F.minute(col)
+    seconds = minutes.cast("long") * 60 + F.extract(F.lit("SECOND"), F.col(col))
+    return F.timestamp_micros((seconds * 1_000_000).cast("long"))
 
 
 def wall_clock(col: Column) -> Column:
     """Inverse of :func:`event_time`."""
-    return F.from_utc_timestamp(col, F.current_timezone()).cast("timestamp_ntz")
+    seconds = (F.unix_micros(col) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -12,9 +12,9 @@ import pandas as pd
 LOG_TABLES = ["feed_actions", "message_actions", "feed_dumps", "experiments"]
 
 
-def duckdb_result(source_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_result(source_dir: str, sql: str, views: bool = True) -> pd.DataFrame:
     con = duckdb.connect()
-    for t in LOG_TABLES:
+    for t in LOG_TABLES if views else ():
         path = os.path.join(source_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     out = con.execute(sql).df()

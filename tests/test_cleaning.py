@@ -107,19 +107,22 @@ def test_clean_feed_actions_rules(spark, dataset):
     clean, rejected = cleaning.split_feed_actions(feed)
     path = os.path.join(source, "feed_actions.parquet")
     con = duckdb.connect()
-    n_clean = con.execute(
-        f"SELECT count(*) FROM (SELECT DISTINCT * FROM read_parquet('{path}')) "
-        "WHERE lower(trim(action)) IN ('view', 'like')").fetchone()[0]
-    n_distinct = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM read_parquet('{path}'))").fetchone()[0]
-    assert clean.count() == n_clean
-    assert clean.count() + rejected.count() == n_distinct
+    plain = "lower(trim(action)) IN ('view', 'like')"
+    n_clean, n_rejected = (con.execute(f"SELECT count(*) FROM ({rows})").fetchone()[0] for rows in (
+        f"SELECT DISTINCT * REPLACE (lower(trim(action)) AS action) FROM read_parquet('{path}') WHERE {plain}",
+        f"SELECT DISTINCT * FROM read_parquet('{path}') WHERE ({plain}) IS NOT TRUE"))
+    assert (clean.count(), rejected.count()) == (n_clean, n_rejected)
     assert {r[0] for r in clean.select("action").distinct().collect()} <= {"view", "like"}
-    # Duplicates are found before the action is normalised, so two raw rows
-    # that differ only in the action's spelling stay two rows; a rerun keeps
-    # every distinct clean row and rejects nothing.
+    # A rerun on the clean rows changes nothing.
     again, again_rejected = cleaning.split_feed_actions(clean.drop("event_date"))
-    assert again_rejected.count() == 0
-    assert again.count() == clean.distinct().count()
+    assert again_rejected.count() == 0 and again.exceptAll(clean).count() == 0 and again.count() == n_clean
+
+
+def test_rows_that_differ_in_the_spelling_of_the_action_are_one(spark):
+    when = dt.datetime(2025, 9, 2)
+    rows = [(1, 1, action, when, None, 30, "C", "D", "iOS", None, 1) for action in (" View", "view", "VIEW ", "like", "x", None)]
+    clean, rejected = cleaning.split_feed_actions(spark.createDataFrame(rows, schemas.FEED_ACTIONS))
+    assert sorted(r.action for r in clean.collect()) == ["like", "view"] and rejected.count() == 2
 
 
 def test_clean_message_actions_rules(spark):

@@ -10,7 +10,8 @@ from pulseboard import schemas
 from pulseboard.operators import cleaning
 from pulseboard.plans import activity, ingest
 from pulseboard.sources.storage import table_location
-from pulseboard.sources.tables import read_feed_actions, read_tsv
+from pulseboard.sources.tables import read_feed_actions
+from pulseboard.sources.tsv import read_tsv
 from pulseboard.streaming import buckets
 from tests.conftest import data_dir
 
@@ -34,7 +35,7 @@ def test_bad_lines_of_an_export_delivered_in_parts(spark, scratch_dir):
     target, quarantine = os.path.join(scratch_dir, "parsed"), os.path.join(scratch_dir, "bad")
     for line_no in (1, 2, 2):
         part = spark.createDataFrame([(1, line_no, f"made-up junk {line_no}")], schemas.FEED_DUMPS)
-        ingest.ingest_dump_lines(spark, part, target, quarantine)
+        ingest.ingest_dump_lines(spark, part, target, quarantine, os.path.join(scratch_dir, "begun"))
     assert sorted(r.line_no for r in spark.read.parquet(quarantine).collect()) == [1, 2]
 
 
@@ -49,13 +50,42 @@ def test_cleaning_counts_the_given_log_only(spark, scratch_dir):
     first = log.agg(F.min(F.to_date("time"))).first()[0]
     one_day = log.where(F.to_date("time") == first)
     for part in (log, one_day):
-        ingest.clean_log_job(spark, part, cleaning.split_feed_actions, "feed_actions", scratch_dir)
+        ingest.clean_log_job(spark, part, cleaning.split_feed_actions, cleaning.has_valid_action(), "feed_actions",
+                             scratch_dir)
     clean, rejected = cleaning.split_feed_actions(one_day)
     counts = spark.read.parquet(table_location(spark, scratch_dir, "clean_feed_actions_report")).first()
     assert (counts.rows, counts.clean_rows, counts.invalid_rows) == (one_day.count(), clean.count(), rejected.count())
     assert counts.repeated_rows >= 0
 
 
+def test_a_day_without_clean_rows_loses_its_stored_ones(spark, scratch_dir):
+    log = read_feed_actions(spark, data_dir("sf0.001"))
+    first = log.agg(F.min(F.to_date("time"))).first()[0]
+    spoilt = log.withColumn("action", F.when(F.to_date("time") > first, F.col("action")))
+    for part in (log, spoilt):
+        clean = ingest.clean_log_job(spark, part, cleaning.split_feed_actions, cleaning.has_valid_action(), "feed_actions",
+                                     scratch_dir)
+    assert clean.where(F.col("event_date") == first).count() == 0
+    assert clean.count() == cleaning.split_feed_actions(spoilt)[0].count() > 0
+
+
+def test_new_exports_are_loaded_without_reading_stored_rows(spark, scratch_dir):
+    paths = [os.path.join(scratch_dir, name) for name in ("parsed", "bad", "begun")]
+    # Made-up export lines.
+    line = "{}\t12\tview\t2025-09-02 14:37:56\t1\t30\tC\tD\tiOS\tads\t2"
+
+    def load(*lines):
+        ingest.ingest_dump_lines(spark, spark.createDataFrame(list(lines), schemas.FEED_DUMPS), *paths)
+        return sorted((r.dump_id, r.line_no) for r in spark.read.parquet(paths[0]).collect())
+
+    assert load((1, 1, line.format(7))) == [(1, 1)]
+    assert load((1, 1, line.format(7)), (1, 2, line.format(8)), (2, 1, line.format(9))) == [(1, 1), (1, 2), (2, 1)]
+    # A run that stopped before any row was stored is made good by the next.
+    spark.createDataFrame([(3,)], ingest.LEDGER).write.mode("append").parquet(paths[2])
+    assert load((3, 1, line.format(7))) == [(1, 1), (1, 2), (2, 1), (3, 1)]
+    assert sorted(r.dump_id for r in spark.read.parquet(paths[2]).collect()) == [1, 2, 3]
+
+
 def test_quotes_in_tab_separated_text_are_text(spark, scratch_dir):
     path = os.path.join(scratch_dir, "names.tsv")
     with open(path, "w") as out:

@@ -57,9 +57,9 @@ def test_alert_outbox_is_not_repeated(spark, scratch_dir):
 
 def test_ingest_rerun_adds_nothing(spark, scratch_dir):
     dumps = read_feed_dumps(spark, data_dir("odd"))
-    target, bad = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "bad")
-    counts = ingest.ingest_dump_lines(spark, dumps, target, bad).first()
-    ingest.ingest_dump_lines(spark, dumps, target, bad)
+    target, bad, begun = (os.path.join(scratch_dir, name) for name in ("feed", "bad", "begun"))
+    counts = ingest.ingest_dump_lines(spark, dumps, target, bad, begun).first()
+    ingest.ingest_dump_lines(spark, dumps, target, bad, begun)
     stored = ingest.read_ingested(spark, target)
     assert stored.count() == counts.parsed
     assert spark.read.parquet(bad).count() == counts.bad

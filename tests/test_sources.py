@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseboard import schemas
 from pulseboard.plans import alerts
 from pulseboard.plans.cube import read_cube, store_cube
 from pulseboard.sources.sinks import read_outbox, write_outbox
-from pulseboard.sources.tables import read_tsv
+from pulseboard.sources.tsv import read_tsv, write_tsv
 from tests.conftest import data_dir
 
 
@@ -29,6 +31,29 @@ def test_read_tsv_with_header_and_null_token(spark, scratch_dir):
     assert inferred.columns == schemas.FEED_DUMP_COLUMNS and inferred.count() == 2
 
 
+def test_tsv_keeps_every_value_and_finds_columns_by_name(spark, scratch_dir):
+    # Made-up values that break careless text formats.
+    texts = [None, "", "\\N", "\\\\N", "N", "a\tb", "line\nbreak\r\n", "\\n", "\\\n", "\\\\", "\\t\\\\t\t", ' "quoted" ', "'",
+             "#", "\0\b\f", "é e\u0301 中", "  ", "\u2028", ",", "user_id", "\\"]
+    when = dt.datetime(2025, 9, 2, 23, 59, 59, 123456)
+    rows = [(i, text, when, texts[-i], None if i % 2 else i / 7) for i, text in enumerate(texts)] * 2
+    table = spark.createDataFrame(rows, "user_id long, action string, time timestamp_ntz, city string, x double")
+    path = os.path.join(scratch_dir, "parts")
+    write_tsv(table.repartition(3), os.path.join(path, "one"))
+    write_tsv(table.select("city", "x", F.lit("other").alias("other"), "time", "action", "user_id"), os.path.join(path, "two"))
+    got = read_tsv(spark, f"{path}/*", table.schema)
+    assert got.schema == table.schema
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, [*table.collect()] * 2))
+
+
+def test_tsv_without_a_fitting_header_fails(spark, scratch_dir):
+    for name, text in {"none": "1\t2\n", "short": "a\tb\n1\n", "two": "a\tb\n1\t2\nb\ta\n1\t2\n"}.items():
+        with open(os.path.join(scratch_dir, name), "w") as file:
+            file.write(text)
+        with pytest.raises(Exception, match="not as many fields"):
+            read_tsv(spark, os.path.join(scratch_dir, name), StructType.fromDDL("a int, b int")).collect()
+
+
 def test_emit_all_queues_every_metric(spark, scratch_dir):
     outbox = os.path.join(scratch_dir, "outbox")
     verdicts = alerts.metric_alerts_job(spark, data_dir("sf0.001"), as_of="2025-10-05 14:37:00",

@@ -14,7 +14,7 @@ from pulseboard.sources.tables import read_feed_actions, read_feed_dumps, read_m
 from pulseboard.streaming import alerts as stream_alerts
 from pulseboard.streaming import buckets as stream_buckets
 from pulseboard.streaming import ingest as stream_ingest
-from pulseboard.streaming.sources import read_log_stream
+from pulseboard.streaming.sources import event_time, read_log_stream, wall_clock
 from tests.conftest import data_dir
 
 CUTS = [dt.datetime(2025, 9, 12), dt.datetime(2025, 9, 24)]
@@ -63,12 +63,14 @@ def test_stream_alerts_equal_batch_verdicts(spark, scratch_dir):
     source = data_dir("sf0.001")
     messages = read_message_actions(spark, source)
     src = os.path.join(scratch_dir, "logs")
-    write_in_chunks(messages, src, "message_actions", [(None, CUTS[0]), (CUTS[0], CUTS[1]), (CUTS[1], None)])
-    paths = {k: os.path.join(scratch_dir, k) for k in ("series", "verdicts", "outbox", "ck")}
-    stream = stream_buckets.message_bucket_stream(
-        read_log_stream(spark, src, "message_actions", schemas.MESSAGE_ACTIONS))
-    stream_alerts.start_alert_stream(stream, buckets.MESSAGE_METRICS, paths["series"], paths["verdicts"],
-                                     paths["outbox"], paths["ck"]).awaitTermination()
+    paths = {k: os.path.join(scratch_dir, k) for k in ("state", "verdicts", "outbox", "ck")}
+    for chunk in ((None, CUTS[0]), (CUTS[0], CUTS[1]), (CUTS[1], None)):  # the stream stops and starts in between
+        write_in_chunks(messages, src, "message_actions", [chunk])
+        stream = stream_buckets.message_bucket_stream(
+            read_log_stream(spark, src, "message_actions", schemas.MESSAGE_ACTIONS))
+        stream_alerts.start_alert_stream(stream, buckets.MESSAGE_METRICS, paths["state"], paths["verdicts"],
+                                         paths["outbox"], paths["ck"]).awaitTermination()
+    assert spark.read.parquet(paths["state"]).count() <= 2 * stream_alerts.HISTORY_ROWS * len(buckets.MESSAGE_METRICS)
     got = spark.read.parquet(paths["verdicts"]).drop("batch_id", "message")
     batch = alerts.backtest(read_feed_actions(spark, source), messages).where(
         F.col("metric").isin(*buckets.MESSAGE_METRICS))
@@ -109,6 +111,28 @@ def test_stream_ingest_is_exactly_once(spark, scratch_dir):
     assert stored.select("dump_id", "line_no").distinct().count() == stored.count()
 
 
+def test_stream_ingest_of_bad_lines_alone(spark, scratch_dir):
+    junk = spark.createDataFrame([(1, 1, "made-up junk")], schemas.FEED_DUMPS)
+    junk.write.parquet(os.path.join(scratch_dir, "feed_dumps.parquet"))
+    assert stream_ingest.run_stream_ingest_feed_dumps(spark, scratch_dir).count() == 0
+
+
+def test_stream_times_pass_clock_changes(spark):
+    times = [dt.datetime(2025, 10, 5, 2, 0) + i * dt.timedelta(minutes=7, microseconds=1) for i in range(30)]
+    times += [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(2025, 4, 6, 2, 30)]
+    rows = spark.createDataFrame([(t,) for t in times], "time timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Australia/Sydney", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            starts = F.window(event_time("time"), "15 minutes").getField("start")
+            got = rows.select("time", wall_clock(event_time("time")).alias("back"), wall_clock(starts).alias("ts")).collect()
+            assert all(r.back == r.time and r.ts == r.time.replace(minute=r.time.minute // 15 * 15, second=0, microsecond=0)
+                       for r in got)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark, scratch_dir):
     source = data_dir("sf0.001")
     old = spark.conf.get("spark.sql.session.timeZone")
