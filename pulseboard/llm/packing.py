@@ -9,29 +9,36 @@ pieces by their rank among those of equal length.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.llm.byte_tokens import byte_tokenizer
+from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.sources.storage import ensure_lineage_checkpoints
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
-#: Rows of one length that are ranked by one task, about.
-RANKED_TOGETHER = 1_000_000
+#: Largest table of first ranks, with a row for each task and length, that is shipped to every task.
+RANKS_BROADCAST_ROWS = 500_000
 
-PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids array<int>, doc_tokens long, part int, nth long"
 PLAN = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """A row for each piece of each document: its place in the document, length and token ids."""
+    """A row for each piece of each document: its place in the document, length and token ids.
+
+    ``part`` names the task that cut it, ``nth`` counts the task's earlier pieces of the same length.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, cut = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, kept = [], []
             texts = [text or "" for text in batch.column("text").to_pylist()]
@@ -40,11 +47,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
                 size = len(ids) + 1
                 rows += [(doc_id, at, min(capacity, size - at), size) for at in range(0, size, capacity)]
             doc_ids, starts, lengths, sizes = (pa.array(x, pa.int64()) for x in (zip(*rows) if rows else [[]] * 4))
-            ends = np.cumsum([0, *lengths.to_numpy()]).astype(np.int32)
+            ends, places = np.cumsum([0, *lengths.to_numpy()]).astype(np.int32), []
+            for length in lengths.to_pylist():
+                places.append(cut[length])
+                cut[length] += 1
             tokens = np.concatenate(kept).astype(np.int32) if kept else np.empty(0, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [doc_ids, starts, lengths, pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)), sizes],
-                ["doc_id", "start", "length", "ids", "doc_tokens"])
+                [doc_ids, starts, lengths, pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)), sizes,
+                 pa.array(np.full(len(places), part, dtype=np.int32)), pa.array(places, pa.int64())],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "part", "nth"])
 
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(pieces, PIECES)
 
@@ -89,19 +100,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     spark = docs.sparkSession
     ensure_lineage_checkpoints(spark)
     pieces = cut_into_pieces(docs, tokenizer_path, capacity).checkpoint()
+    # Ranks within a length follow from the tasks' counts, so the ids stay where they were cut.
+    counts = pieces.groupBy("part", "length").count().checkpoint()
     # At most `capacity` lengths, whatever the input.
-    histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    histogram = {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = spark.createDataFrame(plan_packs(histogram, capacity), PLAN)
-
-    # Ranks within a length: counted by bucket first, so that a very common length is shared out.
-    buckets = max(1, sum(histogram.values()) // RANKED_TOGETHER) * 16
-    dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
-    before = Window.partitionBy("length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    begins = (dealt.groupBy("length", "_bucket").count()
-              .select("length", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
-    order = Window.partitionBy("length", "_bucket").orderBy("doc_id", "start", "ids", "doc_tokens")
-    ranked = (dealt.withColumn("_rank", F.row_number().over(order) - 1).join(begins, ["length", "_bucket"])
-              .withColumn("_rank", F.col("_rank") + F.col("_before")))
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = counts.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    ranked = (pieces.join(broadcast_if_small(begins, RANKS_BROADCAST_ROWS), ["part", "length"])
+              .withColumn("_rank", F.col("nth") + F.col("_before")))
     # The plan has a few rows for each possible length.
     placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"])
                          & F.col("_rank").between(F.col("first_rank"), F.col("last_rank"))).drop(plan["length"])
