@@ -4,8 +4,10 @@ Every text gets a few counts.  Beyond fixed limits on them, texts are compared
 with others of their language and source: a minimum-covariance-determinant
 estimate (the mean and covariance of the most central share of a group, found
 by repeated concentration steps) gives each text a Mahalanobis distance that
-the outliers themselves cannot hide, and far texts are rejected.  All of it is
-DataFrame expressions; only counts, never texts, are shuffled.
+the outliers themselves cannot hide, and far texts are rejected.  The fewer
+texts a group has, the more its estimate leans on that of its language, and
+that on the one of all texts.  All of it is DataFrame expressions; only counts,
+never texts, are shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.operators.sizing import broadcast_if_small
 from pulseboard.sources.storage import ensure_lineage_checkpoints
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -24,8 +27,10 @@ MAX_REPEAT_PERCENT = 30
 #: Share of a group that the estimate rests on, and its concentration steps.
 CENTRAL_SHARE = 0.75
 STEPS = 3
-#: Groups with fewer texts are pooled by language, and small pools over all.
-LEAST_GROUP = 100
+#: Texts of a group at which its own estimate weighs as much as that of the wider one.
+EVEN_WEIGHT = 100
+#: Most groups whose estimates are shipped to every task.
+GROUPS_BROADCAST_ROWS = 100_000
 #: Squared distance at which a text is an outlier; 99.9999% of normal rows lie within 33.
 FAR = 60.0
 #: Least standard deviation of each statistic, for groups in which it hardly varies.
@@ -100,7 +105,7 @@ def _with_inverse(groups: DataFrame) -> DataFrame:
             for k in range(j, i):
                 total = total - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             groups = groups.withColumn(f"w_{i}_{j}", total / F.col(f"l_{i}_{i}"))
-    return groups.drop(*[f"{a}_{i}_{j}" for a in "cl" for i in range(size) for j in range(i + 1)])
+    return groups.drop(*[f"{kind}_{i}_{j}" for kind in "cl" for i in range(size) for j in range(i + 1)])
 
 
 def _distance() -> Column:
@@ -115,50 +120,68 @@ def _distance() -> Column:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Mean and inverse root of the covariance of each group's rows."""
+    """Mean and covariance of each group's rows."""
     sums = {f"m_{i}": F.avg(x) for i, x in enumerate(STATISTICS)}
     for i, x in enumerate(STATISTICS):
         for j, y in enumerate(STATISTICS[:i + 1]):
             floor = SPREAD[x] ** 2 if i == j else 0.0
             sums[f"c_{i}_{j}"] = F.covar_pop(x, y) + F.lit(floor)
-    return _with_inverse(rows.groupBy("_group").agg(*[value.alias(name) for name, value in sums.items()]))
+    return rows.groupBy("_group").agg(*[value.alias(name) for name, value in sums.items()])
+
+
+def _blended(name: str) -> Column:
+    """A parameter of the own group, the language and all texts, weighed by their sizes."""
+    value = F.col("_all")[name]
+    for level in ("_language", "_own"):
+        share = F.col(level)["n"] / (F.col(level)["n"] + EVEN_WEIGHT)
+        value = share * F.col(level)[name] + (1 - share) * value
+    return value
 
 
 def robust_estimates(measured: DataFrame) -> DataFrame:
     """For each language and source: centre, inverse covariance root and scale of usual texts.
 
     ``measured`` holds the counts of :func:`measure` with ``lang`` and
-    ``source`` (null counts as empty).  Groups under ``LEAST_GROUP`` texts
-    share an estimate with their language's other small groups, or with all
-    small ones.  An empty table gives an empty one.
+    ``source`` (null counts as empty).  Texts are followed in three groups at
+    once: their language and source, their language, and all; small groups lean
+    on the wider ones.  An empty table gives an empty one.
     """
     ensure_lineage_checkpoints(measured.sparkSession)
-    rows = _statistics(measured).select("_lang", "_source", *STATISTICS)
-    sizes = rows.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < LEAST_GROUP).groupBy("_lang").agg(F.sum("n").alias("pool"))
-    members = sizes.join(small, "_lang", "left").select(
-        "_lang", "_source",
-        F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("_lang", "_source")))
-        .when(F.col("pool") >= LEAST_GROUP, F.to_json(F.struct("_lang"))).otherwise("").alias("_group")).checkpoint()
-    rows = rows.join(members, ["_lang", "_source"]).select("_group", *STATISTICS).checkpoint()
+    levels = {"_own": F.xxhash64(F.lit(2), "_lang", "_source"), "_language": F.xxhash64(F.lit(1), "_lang"),
+              "_all": F.xxhash64(F.lit(0))}
+    rows = _statistics(measured).select("_lang", "_source", F.explode(F.array(*levels.values())).alias("_group"),
+                                        *STATISTICS).checkpoint()
+    sizes = rows.groupBy("_group").agg(F.count("*").alias("n")).checkpoint()
+    few = sizes.count() <= GROUPS_BROADCAST_ROWS
+
+    def with_groups(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Shipped to the rows, estimates leave even a very large group where its rows are.
+        return left.join(F.broadcast(right) if few else right, "_group")
 
     # The first centre and spread come from medians, which a minority cannot move.
     middle = rows.groupBy("_group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m_{i}")
                                           for i, x in enumerate(STATISTICS)])
-    spread = rows.join(middle, "_group").groupBy("_group").agg(
+    spread = with_groups(rows, middle).groupBy("_group").agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(len(STATISTICS))],
         *[F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{i}")), 0.5, 1000).alias(f"s_{i}")
           for i, x in enumerate(STATISTICS)])
     groups = spread.select("_group", *[f"m_{i}" for i in range(len(STATISTICS))], *[
-        (1 / F.sqrt(F.pow(1.4826 * F.col(f"s_{i}"), 2) + SPREAD[x] ** 2) if i == j else F.lit(0.0)).alias(f"w_{i}_{j}")
+        (F.pow(1.4826 * F.col(f"s_{i}"), 2) + SPREAD[x] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
         for i, x in enumerate(STATISTICS) for j in range(i + 1)]).checkpoint()
     for _ in range(STEPS):
-        near = rows.join(groups, "_group").select("_group", *STATISTICS, _distance().alias("d"))
+        near = with_groups(rows, _with_inverse(groups)).select("_group", *STATISTICS, _distance().alias("d"))
         edge = near.groupBy("_group").agg(F.percentile_approx("d", CENTRAL_SHARE, 1000).alias("edge"))
-        groups = _estimate(near.join(edge, "_group").where("d <= edge")).checkpoint()
-    scale = rows.join(groups, "_group").groupBy("_group").agg(
+        groups = _estimate(with_groups(near, edge).where("d <= edge")).checkpoint()
+    scale = with_groups(rows, _with_inverse(groups)).groupBy("_group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx(_distance(), 0.5, 1000) / CHI_MEDIAN).alias("scale"))
-    return members.join(groups.join(scale, "_group"), "_group").drop("_group").checkpoint()
+    estimates = groups.join(scale, "_group").join(sizes, "_group").checkpoint()
+
+    out = rows.select("_lang", "_source").distinct()
+    for level, group in levels.items():
+        found = estimates.select("_group", F.struct(*estimates.columns).alias(level))
+        out = with_groups(out.withColumn("_group", group), found).drop("_group")
+    names = [name for name in estimates.columns if name not in ("_group", "n")]
+    return _with_inverse(out.select("_lang", "_source", *[_blended(name).alias(name) for name in names])).checkpoint()
 
 
 def judge(measured: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -170,7 +193,8 @@ def judge(measured: DataFrame, estimates: DataFrame) -> DataFrame:
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     wanted = [x for x in measured.columns if x not in ("base_failed", "distance", "kept")]
-    return (_statistics(measured.select(wanted)).join(estimates, ["_lang", "_source"], "left")
+    return (_statistics(measured.select(wanted))
+            .join(broadcast_if_small(estimates, GROUPS_BROADCAST_ROWS), ["_lang", "_source"], "left")
             .select(*wanted, failed.alias("base_failed"), (_distance() / F.col("scale")).alias("distance"))
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= FAR, F.lit(True))))
 

@@ -171,6 +171,17 @@ def link_similar(docs: DataFrame) -> DataFrame:
     return _link(docs).select("doc_id", "n_shingles", "component_id")
 
 
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels (node, component)`` after further links ``(a, b)``, which join components as a whole."""
+    for end in ("a", "b"):
+        known = labels.select(F.col("node").alias(end), F.col("component").alias("_component"))
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("_component", end)).drop("_component")
+    merged = connected_components(links).checkpoint()
+    moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_into"))
+    return (labels.join(moved, "component", "left").select("node", F.coalesce("_into", "component").alias("component"))
+            .unionByName(merged.join(labels, "node", "left_anti")).checkpoint())
+
+
 def _link(docs: DataFrame) -> DataFrame:
     """The same with ``text_id`` and ``component``, which tell rows apart that share a doc_id."""
     ensure_lineage_checkpoints(docs.sparkSession)
@@ -191,7 +202,7 @@ def _link(docs: DataFrame) -> DataFrame:
     involved = groups.select("set_id").distinct().join(owners, "set_id")
     texts = (docs.join(involved, ["doc_id", "text_id"]).groupBy("set_id").agg(F.min("text").alias("text")).checkpoint()
              if groups.limit(1).count() else None)
-    links, labels = None, None
+    labels = None
     for low, high in PIVOT_ROUNDS if texts is not None else ():
         described = sketches.withColumn("component", F.col("set_id")) if labels is None else (
             sketches.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -207,8 +218,10 @@ def _link(docs: DataFrame) -> DataFrame:
         found = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
                  .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
                  .mapInArrow(_verify, "a long, b long").checkpoint())
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
+        if labels is None:
+            labels = connected_components(found)
+        elif not found.isEmpty():
+            labels = _merge(labels, found)
 
     if labels is None:
         nodes = owners.select("set_id", F.col("set_id").alias("component"), F.col("doc_id").alias("component_id"))
