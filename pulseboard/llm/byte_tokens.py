@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Characters of texts that are encoded together.
-BLOCK = 1 << 24
+BLOCK = 1 << 20
 #: How byte-level pre-tokenizers split texts.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Runs of white space that overflow the stack of tiktoken's patterns are far longer than this.

@@ -24,6 +24,8 @@ from pulseboard.sources.storage import ensure_lineage_checkpoints
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 0
+#: Documents whose ids are held at once.
+TOGETHER = 500
 #: Largest table of first ranks, with a row for each task and length, that is shipped to every task.
 RANKS_BROADCAST_ROWS = 500_000
 
@@ -39,7 +41,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, cut = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in (whole.slice(at, TOGETHER) for whole in batches for at in range(0, whole.num_rows, TOGETHER)):
             rows, kept = [], []
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), byte_tokenizer(tokenizer_path).encode_all(texts)):

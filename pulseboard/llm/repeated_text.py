@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once in a corpus.
 
 A byte goes if any string of 200 bytes that covers it starts anywhere else.
-Each text is represented by anchors: places whose following 32 bytes have the
+Each text is represented by anchors: places whose following 116 bytes have the
 least hash of a stretch.  Every string of 200 bytes holds an anchor, and equal
 strings hold the same one at the same place, so strings need comparing only
 around equal anchors.  Where the surroundings of two anchors are equal as a
@@ -26,7 +26,8 @@ from pulseboard.llm.shingles import BASE, INVERSE, mix, powers
 from pulseboard.sources.storage import ensure_lineage_checkpoints
 
 LENGTH = 200
-ANCHOR = 32
+#: Long enough that few texts share one without sharing a passage.
+ANCHOR = 116
 #: Strings of LENGTH bytes that hold a given anchor.
 REACH = LENGTH - ANCHOR
 #: Depth in bytes to which suffixes are sorted step by step.
