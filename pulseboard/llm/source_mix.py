@@ -2,7 +2,9 @@
 
 Words are summed by source, which gives every source its repetition rate;
 a document is then taken ``floor(rate)`` times and once more with a
-probability of what is left of the rate, decided by a hash of its id.
+probability of what is left of the rate, decided by a hash of its id.  Every
+source tries several seeds for that hash and keeps the one that brings it
+nearest to its target, as single draws scatter in small sources.
 """
 
 from __future__ import annotations
@@ -10,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseboard.operators.sizing import broadcast_if_small
+from pulseboard.sources.storage import ensure_lineage_checkpoints
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: No source is repeated more often than this.
 MOST_REPEATS = 3
 SEED = 20240607
+#: Seeds that each source tries.
+TRIES = 64
+#: Most sources whose rates are shipped to every task.
+SOURCES_BROADCAST_ROWS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -56,16 +65,28 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     New columns: ``size`` (words; null text: 0), ``source_size``, ``target`` and
     ``copies`` (0 to 3).  Null sources form one source.  Documents without words
     follow their source's rate.  Reruns agree, in any partitioning; repeated
-    rows share their draw.
+    rows share their draw.  An empty table gives an empty one.
     """
+    ensure_lineage_checkpoints(docs.sparkSession)
     sized = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = target_sizes(cycling_weights(totals)).select(
-        F.col("source").alias("_source"), "source_size", "target")
+    targets = target_sizes(cycling_weights(totals)).select(F.col("source").alias("_source"), "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    draw = F.pmod(F.xxhash64(F.lit(SEED), F.col("doc_id")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (sized.join(targets, sized["source"].eqNullSafe(targets["_source"]))
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
+    targets = targets.withColumn("_whole", F.floor(rate)).withColumn("_part", rate - F.col("_whole")).checkpoint()
+
+    def taken_once_more(seed: Column) -> Column:
+        return F.pmod(F.xxhash64(seed, F.col("doc_id")), F.lit(1 << 53)) / F.lit(float(1 << 53)) < F.col("_part")
+
+    def of_source(rates: DataFrame) -> DataFrame:
+        return sized.join(broadcast_if_small(rates, SOURCES_BROADCAST_ROWS), sized["source"].eqNullSafe(rates["_source"]))
+
+    wanted = F.first("target") - F.first("_whole") * F.first("source_size")
+    tries = of_source(targets).groupBy("_source").agg(F.array_min(F.array(*(
+        F.struct(F.abs(F.sum(F.when(taken_once_more(F.lit(SEED + i)), F.col("size")).otherwise(0)) - wanted),
+                 F.lit(SEED + i).alias("seed")) for i in range(TRIES))))["seed"].alias("_seed"))
+    seeded = targets.join(tries.withColumnRenamed("_source", "_tried"), F.col("_source").eqNullSafe(F.col("_tried")))
+    return (of_source(seeded.checkpoint())
+            .withColumn("copies", (F.col("_whole") + taken_once_more(F.col("_seed")).cast("int")).cast("int"))
             .select("_row", "doc_id", "size", "source_size", "target", "copies"))
 
 

@@ -22,6 +22,7 @@ from pulseboard.llm.byte_tokens import byte_tokenizer
 from pulseboard.llm import (licences, packing, quality_rules, repeated_text, similarity_join, source_mix, surrogates,
                             token_counts, toxicity, vector_search)
 from pulseboard.llm.queries import packed_documents, tokenizer_file
+from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, copies string"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -107,6 +108,15 @@ def test_source_mix_shares_by_weight_up_to_the_limit(spark, docs, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
+def test_every_source_comes_near_its_target(spark):
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    mixed = source_mix.mix_sources(documents).groupBy("_row.source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(mixed) > 10
+    for row in mixed:
+        assert abs(row.taken - row.target) < 0.05 * row.target
+
+
 def test_packing_places_every_token_once(docs, empty):
     from tokenizers import Tokenizer
     path = tokenizer_file("byte_bpe_50k.json")
