@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.shingles import BASE, INVERSE, mix, powers
-from pulseboard.sources.storage import ensure_lineage_checkpoints
+from pulseboard.sources.storage import ensure_lineage_checkpoints, release_shuffles
 
 LENGTH = 200
 #: Long enough that few texts share one without sharing a passage.
@@ -136,11 +136,11 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for key, text in zip(keys, batch.column("text")):
             at, hashes, around = anchors(text.as_py() or b"")
             size = len(text.as_py() or b"")
-            parts.append((hashes.view(np.int64), around.view(np.int64), np.full(len(at), key), at,
-                          np.maximum(at - REACH, 0), np.minimum(at + LENGTH, size)))
-        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, dtype=np.int64)] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns],
-                                         ["anchor", "around", "key", "at", "begin", "end"])
+            # The place and how far the surroundings reach on both sides, up to 255 bytes, in one number.
+            place = (at << 16) + (np.minimum(at, REACH) << 8) + np.minimum(size - at, LENGTH)
+            parts.append((hashes.view(np.int64), around.view(np.int64), np.full(len(at), key), place))
+        columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.empty(0, dtype=np.int64)] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["anchor", "around", "key", "place"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +228,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.col("text").cast("string")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("key"),
                        text.cast("binary").alias("text"))
-    found = docs.mapInArrow(_find_anchors, "anchor long, around long, key long, at long, begin long, end long")
+    found = docs.mapInArrow(_find_anchors, "anchor long, around long, key long, place long")
     # Sums are combined before each shuffle, and joins can share out an anchor that very many texts hold.
     repeated = (found.groupBy("anchor").agg(F.count("*").alias("places"), F.min("around").alias("_least"),
                                             F.max("around").alias("_most"))
@@ -238,6 +238,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # shuffle both sides are shared out.
     repeated = repeated.withColumn("_inverted", F.bitwise_not("anchor")).drop("anchor")
     shared = found.join(repeated, F.bitwise_not("anchor") == F.col("_inverted")).drop("_inverted").checkpoint()
+    release_shuffles(docs.sparkSession)
+    at = F.shiftright("place", 16)
+    shared = shared.withColumns({"at": at, "begin": at - F.shiftright("place", 8).bitwiseAND(255),
+                                 "end": at + F.col("place").bitwiseAND(255)}).drop("place")
     kinds = (shared.groupBy("anchor", "around")
              .agg(F.count("*").alias("copies"), F.max("differ").alias("differ"), F.max("many").alias("many"),
                   F.min(F.struct("key", "at", "begin", "end")).alias("one")).checkpoint())
