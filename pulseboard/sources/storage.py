@@ -55,6 +55,18 @@ def ensure_lineage_checkpoints(spark: SparkSession) -> None:
         context.setCheckpointDir(checkpoint_root(spark))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files behind tables that have been stored since.
+
+    It does so once their plans are collected as garbage, which on a driver with
+    memory to spare may be half an hour after they were last of use.
+    """
+    try:
+        spark.sparkContext._jvm.System.gc()
+    except Exception:  # a remote session has no context, and cleans up by itself
+        return
+
+
 def checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:
     """Checkpoint folder of one streaming query over the logs in ``source_dir``.
 
