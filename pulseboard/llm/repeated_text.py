@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.llm.shingles import BASE, INVERSE, mix, powers
-from pulseboard.sources.storage import ensure_lineage_checkpoints, release_shuffles
+from pulseboard.sources.storage import ensure_lineage_checkpoints, store
 
 LENGTH = 200
 #: Long enough that few texts share one without sharing a passage.
@@ -237,14 +237,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Joined by the inverted key: on the sums' own key their side would not be shuffled, and only joins that
     # shuffle both sides are shared out.
     repeated = repeated.withColumn("_inverted", F.bitwise_not("anchor")).drop("anchor")
-    shared = found.join(repeated, F.bitwise_not("anchor") == F.col("_inverted")).drop("_inverted").checkpoint()
-    release_shuffles(docs.sparkSession)
+    shared = store(found.join(repeated, F.bitwise_not("anchor") == F.col("_inverted")).drop("_inverted"))
     at = F.shiftright("place", 16)
     shared = shared.withColumns({"at": at, "begin": at - F.shiftright("place", 8).bitwiseAND(255),
                                  "end": at + F.col("place").bitwiseAND(255)}).drop("place")
-    kinds = (shared.groupBy("anchor", "around")
+    kinds = store(shared.groupBy("anchor", "around")
              .agg(F.count("*").alias("copies"), F.max("differ").alias("differ"), F.max("many").alias("many"),
-                  F.min(F.struct("key", "at", "begin", "end")).alias("one")).checkpoint())
+                  F.min(F.struct("key", "at", "begin", "end")).alias("one")))
     alike = kinds.where("copies > 1").select(F.bitwise_not("anchor").alias("_anchor"),
                                              F.bitwise_not("around").alias("_around"))
     whole = shared.join(alike, (F.bitwise_not("anchor") == F.col("_anchor"))
