@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "pulseboard.output.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -55,16 +56,20 @@ def ensure_lineage_checkpoints(spark: SparkSession) -> None:
         context.setCheckpointDir(checkpoint_root(spark))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files behind tables that have been stored since.
+def store(df: DataFrame) -> DataFrame:
+    """``df`` cut from its lineage by a checkpoint, with the shuffle files behind it deleted.
 
-    It does so once their plans are collected as garbage, which on a driver with
-    memory to spare may be half an hour after they were last of use.
+    A plain checkpoint leaves them on the executors' disks for as long as the
+    session lives.  They are of no use once the rows are in the shared folder.
     """
+    spark = df.sparkSession
+    ensure_lineage_checkpoints(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:
-        spark.sparkContext._jvm.System.gc()
-    except Exception:  # a remote session has no context, and cleans up by itself
-        return
+        return df.select("*").checkpoint()  # the setting holds for plans made under it
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 def checkpoint_location(spark: SparkSession, source_dir: str, name: str) -> str:

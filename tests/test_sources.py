@@ -119,3 +119,11 @@ def test_read_query_splits_ranges_and_templates_the_database(spark):
     got = read_query(spark, url, 'SELECT "id", "k" FROM {db}.t', "id", lo, hi, 4, database="APP", driver=driver)
     assert got.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in got.collect()) == [(i, i % 7) for i in range(200)]
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    from pulseboard.sources.storage import SHUFFLE_CLEANUP_CONF, store
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    kept = store(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert sorted(tuple(r) for r in kept.collect()) == [(k, 143 if k < 6 else 142) for k in range(7)]
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == before
