@@ -38,8 +38,6 @@ BLOCK = 1_000_000
 COMPARED_TOGETHER = 1000
 #: Surroundings, of one or more anchors, that are handled at once.
 PIECES = 4000
-#: Parts into which the places of one string are dealt when they are looked up.
-SHARES = 16
 
 _bytes = np.random.Generator(np.random.PCG64(8)).integers(1, 2**64 - 1, size=256, dtype=np.uint64)
 
@@ -189,13 +187,12 @@ def _print_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _count_windows(pieces: DataFrame) -> DataFrame:
     """Spans of repeated strings around anchors of any number of surroundings."""
-    windows = (pieces.mapInArrow(_print_windows, "anchor long, print long, key long, begin long")
-               .withColumn("share", F.pmod("key", F.lit(SHARES))))
+    windows = pieces.mapInArrow(_print_windows, "anchor long, print long, key long, begin long")
     repeated = (windows.groupBy("anchor", "print").count().where("count > 1")
-                .select("anchor", "print", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long")))
-                        .alias("share")))
+                .select(F.bitwise_not("anchor").alias("_anchor"), F.bitwise_not("print").alias("_print")))
     # Strings that start within one length of each other leave no gap.
-    return (windows.join(repeated, ["anchor", "print", "share"], "left_semi")
+    return (windows.join(repeated, (F.bitwise_not("anchor") == F.col("_anchor"))
+                         & (F.bitwise_not("print") == F.col("_print")), "left_semi")
             .groupBy("key", F.floor(F.col("begin") / LENGTH).alias("_stretch"))
             .agg(F.min("begin").alias("begin"), (F.max("begin") + LENGTH).alias("end")).drop("_stretch"))
 
@@ -264,6 +261,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .mapInArrow(_compare, "key long, begin long, end long"))
     if some_crowded:
         partly = partly.unionByName(_count_windows(pieces.where("crowded")))
-    spans = whole.unionByName(partly).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = store(whole.unionByName(partly).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
     return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
