@@ -174,3 +174,12 @@ def test_smoothing_with_group_weights_and_shared_prior(spark):
            for r in ex.smoothed_ctr(users, alpha={1: 100.0, 2: 5.0}, prior_group=1).collect()}
     assert got[1] == pytest.approx((1 + 100 * 0.2) / (2 + 100))
     assert got[3] == pytest.approx((3 + 5 * 0.2) / (4 + 5))
+
+
+def test_subsamples_short_of_candidates_are_redone_exactly(spark, monkeypatch):
+    users = spark.createDataFrame([(1, 1 + i % 2, "ab"[i % 2], i, i / 400) for i in range(400)],
+                                  "experiment_id long, exp_group int, side string, user_id long, ctr double")
+    usual = sorted(map(tuple, resampling.subsample_users(users, repeats=6, size=30).collect()))
+    monkeypatch.setattr(resampling, "SPARE_DEVIATIONS", 0.0)  # about half of the repeats now fall short
+    assert sorted(map(tuple, resampling.subsample_users(users, repeats=6, size=30).collect())) == usual
+    assert len(usual) == 2 * 6 * 30
