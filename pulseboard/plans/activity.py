@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import activity, audience, buckets, messages, retention, sessions
+from pulseboard.operators import activity, audience, buckets, messages, retention, return_forecast, sessions
 from pulseboard.sources.tables import read_feed_actions, read_message_actions
 
 
@@ -101,3 +101,8 @@ def run_retention_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits to the app across feed and messenger."""
     return sessions.user_sessions(read_feed_actions(spark, source_dir), read_message_actions(spark, source_dir))
+
+
+def run_return_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chance of each user to come back within a week."""
+    return return_forecast.forecast_returns(read_feed_actions(spark, source_dir))
