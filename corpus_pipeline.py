@@ -27,7 +27,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    return surrogates.replace_personal_data(docs, surrogate_key(spark)).select(docs.columns)
+    return surrogates.replace_personal_data(docs, surrogate_key(spark), counted=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

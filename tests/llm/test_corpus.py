@@ -183,6 +183,36 @@ def test_surrogates_never_meet(spark):
     assert surrogates.replace_personal_data(values, "key").select("text").distinct().count() == 12000
 
 
+def test_names_of_every_form_are_replaced(spark):
+    texts = ["Dr. O'Brien met Ms Smith-Jones and Mr. McDonald.", "Jane Roe lives in Paris.", "Mr. J. SMITH wrote; Smith read.",
+             "госпожа Ольга Иванова и господин Петров", "The GNU General Public License, Of Of"]  # made up
+    got = [r.text for r in surrogates.replace_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"),
+                                                            "key").collect()]
+    assert re.fullmatch(r"Dr\. [A-Z][a-z]+n met Ms [A-Z][a-z]+n and Mr\. [A-Z][a-z]+n\.", got[0])
+    assert re.fullmatch(r"(?!Jane)[A-Z][a-z]+na (?!Roe)[A-Z][a-z]+n lives in Paris\.", got[1])
+    assert re.fullmatch(r"Mr\. [A-Z]\. (?!SMITH)([A-Z]+N) wrote; (?!Smith)([A-Z][a-z]+n) read\.", got[2])
+    assert len(set(re.findall(r"\w+n\b", got[2].lower()))) == 1
+    assert re.fullmatch(r"госпожа (?!Ольга)[А-Я][а-я]+на (?!Иванова)[А-Я][а-я]+нова и господин (?!Петров)[А-Я][а-я]+нов", got[3])
+    assert got[4] == texts[4]
+
+
+def test_given_names_stay_distinct_and_other_columns_whole(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", 2)  # so that most first attempts collide
+    letters = "abcdefghijklmno"
+    names = [f"Mr K{a}{b}{c} Roe" for a in letters for b in letters for c in letters[:8]]  # made up
+    rows = spark.createDataFrame([(name, i, "x") for i, name in enumerate(names)], "text string, _found int, n_replaced string")
+    got = surrogates.replace_personal_data(rows, "key", counted=False).collect()
+    assert len({r.text for r in got}) == len(names) and len({r.text.split()[2] for r in got}) == 1
+    assert sorted(r._found for r in got) == list(range(len(names))) and {r.n_replaced for r in got} == {"x"}
+
+
+def test_surrogates_cannot_run_out(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SAME_FORMAT", 1)
+    monkeypatch.setattr(surrogates, "_digits", lambda value, stream: F.lit("1000 0000 0000 0"))  # a single surrogate
+    rows = spark.range(300).select(F.format_string("4%015d", "id").alias("text"))
+    assert surrogates.replace_personal_data(rows, "key").select("text").distinct().count() == 300
+
+
 def test_toxicity_learns_from_labels(spark, empty):
     rows = [(i, f"word{i % 7} and more " + ("you idiot" if i % 3 == 0 else "fine") + " text", int(i % 3 == 0)) for i in range(240)]
     table = spark.createDataFrame([*rows, (None, None, None)], "doc_id long, text string, toxic int")
