@@ -245,6 +245,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     kept = (_link(docs).where("doc_id = component_id").groupBy("doc_id", "component")
             .agg(F.min("text_id").alias("_text_id")).select(F.col("doc_id").alias("_kept"), "_text_id"))
-    named = docs.where("doc_id is not null").withColumn("_text", _text_id())
-    stays = named.join(kept, (named["doc_id"] == kept["_kept"]) & (named["_text"] == kept["_text_id"]), "left_semi")
-    return stays.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.where("doc_id is null"))
+    own = max(docs.columns, key=len) + "_"  # longer than any column's name, so none of them
+    named = docs.where("doc_id is not null").withColumn(own, _text_id())
+    stays = named.join(kept, (named["doc_id"] == kept["_kept"]) & (named[own] == kept["_text_id"]), "left_semi")
+    return stays.dropDuplicates(["doc_id", own]).drop(own).unionByName(docs.where("doc_id is null"))
