@@ -30,6 +30,18 @@ def has_receiver() -> Column:
     return F.col("receiver_id").isNotNull()
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """``rows`` without copies, combined in tasks of an even size.
+
+    A task that combines copies holds all its different rows in memory, and one
+    split of a well compressed file has many millions.  So the rows are dealt
+    out by size first; equal rows mostly meet there, and very many copies of
+    one row are spread over several tasks.
+    """
+    dealt = rows.withColumn("_row", F.xxhash64(*rows.columns)).hint("rebalance", "_row").drop("_row")
+    return dealt.dropDuplicates()
+
+
 def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, rejected) feed rows.
 
@@ -40,9 +52,9 @@ def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows, valid = feed.select(*schemas.FEED_ACTIONS.fieldNames()), has_valid_action()
     # Validity depends on the row alone, so the large shuffle carries valid rows only.
-    clean = (rows.where(valid).withColumn("action", action_of("action")).dropDuplicates()
+    clean = (_distinct(rows.where(valid).withColumn("action", action_of("action")))
              .withColumn("event_date", event_date("time")))
-    rejected = (rows.where(~valid).dropDuplicates()
+    rejected = (_distinct(rows.where(~valid))
                 .withColumn("reason", F.when(F.col("action").isNull(), "null_action").otherwise("unknown_action"))
                 .withColumn("event_date", event_date("time")))
     return clean, rejected
@@ -51,8 +63,8 @@ def split_feed_actions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def split_message_actions(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, rejected) message rows: distinct rows, rejected when no recipient is named."""
     rows = messages.select(*schemas.MESSAGE_ACTIONS.fieldNames())
-    clean = rows.where(has_receiver()).dropDuplicates().withColumn("event_date", event_date("time"))
-    rejected = (rows.where(~has_receiver()).dropDuplicates().withColumn("reason", F.lit("null_receiver"))
+    clean = _distinct(rows.where(has_receiver())).withColumn("event_date", event_date("time"))
+    rejected = (_distinct(rows.where(~has_receiver())).withColumn("reason", F.lit("null_receiver"))
                 .withColumn("event_date", event_date("time")))
     return clean, rejected
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import re
 
@@ -118,6 +119,16 @@ def test_clean_feed_actions_rules(spark, dataset):
     assert again_rejected.count() == 0 and again.exceptAll(clean).count() == 0 and again.count() == n_clean
 
 
+def test_rows_are_dealt_out_by_size_before_copies_are_combined(spark):
+    logs = (cleaning.split_feed_actions(read_feed_actions(spark, data_dir("sf0.001"))),
+            cleaning.split_message_actions(read_message_actions(spark, data_dir("sf0.001"))))
+    for rows in itertools.chain(*logs):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        # The plan is printed from its end: the scan comes last, and no aggregation reads it directly.
+        assert "HashAggregate" in plan
+        assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL") < plan.index("FileScan")
+
+
 def test_rows_that_differ_in_the_spelling_of_the_action_are_one(spark):
     when = dt.datetime(2025, 9, 2)
     rows = [(1, 1, action, when, None, 30, "C", "D", "iOS", None, 1) for action in (" View", "view", "VIEW ", "like", "x", None)]
