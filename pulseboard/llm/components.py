@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.sources.storage import store
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``.
@@ -16,16 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gives an empty one.
     """
     edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-    edges = edges.checkpoint()
+    edges = store(edges)
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component"))
-    labels = labels.checkpoint()
+    labels = store(labels)
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
         jump = labels.select(F.col("node").alias("component"), F.col("component").alias("far"))
-        step = (labels.join(near, "node").join(jump, "component")
-                .select("node", "component", F.least("component", "near", "far").alias("next")).checkpoint())
+        step = store(labels.join(near, "node").join(jump, "component")
+                     .select("node", "component", F.least("component", "near", "far").alias("next")))
         changed = step.where("next < component").limit(1).count()
         labels = step.select("node", F.col("next").alias("component"))
         if not changed:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.components import connected_components
 from pulseboard.llm.shingles import mix, shingle_set
-from pulseboard.sources.storage import ensure_lineage_checkpoints
+from pulseboard.sources.storage import store
 
 #: Similarity at which two sets link, as a percentage; the bands below rest on it.
 THRESHOLD_PERCENT = 80
@@ -34,7 +34,8 @@ PARTITIONS_PER_SHINGLE = 0.65
 #: 64-bit words of a sketch; each of its bits is the parity of the shingles that fall on it.
 SKETCH_WORDS = 8
 #: Members of a signature's group that are compared with all others, by round.
-PIVOT_ROUNDS = ((0, 1), (1, 16), (16, 2**31 - 1))
+LAST = 2**31 - 1
+PIVOT_ROUNDS = ((0, 1), (1, 16), (16, LAST))
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -176,38 +177,60 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         known = labels.select(F.col("node").alias(end), F.col("component").alias("_component"))
         links = links.join(known, end, "left").withColumn(end, F.coalesce("_component", end)).drop("_component")
-    merged = connected_components(links).checkpoint()
+    merged = store(connected_components(links))
     moved = merged.select(F.col("node").alias("component"), F.col("component").alias("_into"))
-    return (labels.join(moved, "component", "left").select("node", F.coalesce("_into", "component").alias("component"))
-            .unionByName(merged.join(labels, "node", "left_anti")).checkpoint())
+    return store(labels.join(moved, "component", "left").select("node", F.coalesce("_into", "component").alias("component"))
+                 .unionByName(merged.join(labels, "node", "left_anti")))
+
+
+def _open_groups(groups: DataFrame, labels: DataFrame, rank: int) -> DataFrame:
+    """The ``groups`` that go beyond ``rank`` and lie in several components, with the largest of these as ``main``.
+
+    Only these have pairs left to compare.
+    """
+    parts = (groups.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .groupBy("signature", F.coalesce("component", "set_id").alias("part"))
+             .agg(F.count("*").alias("members"), F.max("rank").alias("top")))
+    signatures = (parts.groupBy("signature")
+                  .agg(F.count("*").alias("parts"), F.max("top").alias("top"), F.max(F.struct("members", "part")).alias("most"))
+                  .where((F.col("parts") > 1) & (F.col("top") > rank)).select("signature", F.col("most.part").alias("main")))
+    return store(groups.select("signature", "set_id", "size", "rank").join(signatures, "signature"))
 
 
 def _link(docs: DataFrame) -> DataFrame:
     """The same with ``text_id`` and ``component``, which tell rows apart that share a doc_id."""
-    ensure_lineage_checkpoints(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        _text_id().alias("text_id"))
-    sets = docs.mapInArrow(_describe, "doc_id long, text_id long, n_shingles long, set_id long, sketch array<long>").checkpoint()
+    sets = store(docs.mapInArrow(_describe, "doc_id long, text_id long, n_shingles long, set_id long, sketch array<long>"))
     known = sets.where("set_id <> 0 and doc_id is not null")
     owners = known.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("_one")).select("set_id", "_one.*")
     sketches = known.groupBy("set_id").agg(F.first("sketch").alias("sketch"))
 
     rows = docs.where("doc_id is not null").select("text").mapInArrow(_sign, "signature long, set_id long, size int")
     by_signature = Window.partitionBy("signature")
-    groups = (rows.withColumn("first", F.min("set_id").over(by_signature))
-              .withColumn("last", F.max("set_id").over(by_signature)).where("first < last")
-              .select("signature", "set_id", "size").distinct()
-              .withColumn("rank", F.row_number().over(by_signature.orderBy("set_id")) - 1).checkpoint())
+    groups = store(rows.withColumn("first", F.min("set_id").over(by_signature))
+                   .withColumn("last", F.max("set_id").over(by_signature)).where("first < last")
+                   .select("signature", "set_id", "size").distinct()
+                   .withColumn("rank", F.row_number().over(by_signature.orderBy("set_id")) - 1))
 
     involved = groups.select("set_id").distinct().join(owners, "set_id")
-    texts = (docs.join(involved, ["doc_id", "text_id"]).groupBy("set_id").agg(F.min("text").alias("text")).checkpoint()
+    texts = (store(docs.join(involved, ["doc_id", "text_id"]).groupBy("set_id").agg(F.min("text").alias("text")))
              if groups.limit(1).count() else None)
     labels = None
     for low, high in PIVOT_ROUNDS if texts is not None else ():
+        if labels is not None:
+            groups = _open_groups(groups, labels, low)
+            if groups.isEmpty():
+                break
         described = sketches.withColumn("component", F.col("set_id")) if labels is None else (
             sketches.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")))
         members = groups.join(described, "set_id")
+        if labels is not None and high == LAST:
+            # Of two members in different components one is outside the largest, so its own need not be pivots:
+            # a large group of near copies with a few strays would take the square of its size.
+            members = members.withColumn("rank", F.when((F.col("rank") >= low) & (F.col("component") == F.col("main")), LAST)
+                                         .otherwise(F.col("rank")))
         pivots = members.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
             "signature", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a"),
             F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
@@ -215,9 +238,9 @@ def _link(docs: DataFrame) -> DataFrame:
                               & F.expr("rank > rank_a and component <> component_a")
                               & _may_link(F.col("size"), F.col("size_a"), F.col("sketch"), F.col("sketch_a")))
                  .select("a", F.col("set_id").alias("b")).distinct())
-        found = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-                 .mapInArrow(_verify, "a long, b long").checkpoint())
+        found = store(pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+                      .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+                      .mapInArrow(_verify, "a long, b long"))
         if labels is None:
             labels = connected_components(found)
         elif not found.isEmpty():

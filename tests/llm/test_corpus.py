@@ -74,6 +74,25 @@ def test_similar_documents(docs, empty):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_groups_with_strays_keep_every_link_and_leave_no_shuffle_files(spark, monkeypatch):
+    # Made-up texts: one large group of near copies, and chains that leave it word by word.
+    monkeypatch.setattr(similarity_join, "PIVOT_ROUNDS", ((0, 1), (1, 2), (2, similarity_join.LAST)))
+    base = [f"w{i}" for i in range(120)]
+    texts = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(0, 120, 4)]
+    texts += [" ".join([*(f"{chain}{i}" for i in range(n)), *base[n:]]) for chain in "xyz" for n in range(20, 100, 6)]
+    sets, group = [shingles(text) for text in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if x == high else x for x in group]
+    assert 1 < len(set(group)) < len(texts)
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = files.getAllFiles().size()
+    linked = similarity_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert files.getAllFiles().size() <= before
+    assert {r.doc_id: r.component_id for r in linked.collect()} == dict(enumerate(group))
+
+
 def test_rows_that_share_an_id_are_linked_by_their_own_texts(spark):
     one, two = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
     rows = [(1, one), (1, two), (2, one + " more"), (3, two + " more")]
